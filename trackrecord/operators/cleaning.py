@@ -189,7 +189,7 @@ def credit_problems(title_principals: DataFrame, movies: DataFrame, names: DataF
             (F.col("n_lines") - 1).alias("repeated_copies"),
             F.col("_title_known").isNull().alias("unknown_title"),
             F.col("_person_known").isNull().alias("unknown_person"),
-            ~F.coalesce(role.isin(*s.known_roles), F.lit(False)).alias("unknown_role"),
+            (~F.coalesce(role.isin(*s.known_roles), F.lit(False))).alias("unknown_role"),
         )
     )
     problems = F.filter(
@@ -217,12 +217,3 @@ def count_credit_problems(problem_lines: DataFrame) -> DataFrame:
     )
     stacked = ", ".join(f"'{p}', cast(coalesce({p}, 0) as bigint)" for p in CREDIT_PROBLEMS)
     return agg.selectExpr(f"stack({len(CREDIT_PROBLEMS)}, {stacked}) as (problem, n)")
-
-
-def missing_text(c: str) -> Column:
-    """Public alias used by reports: NULL or empty text."""
-    return is_missing(c)
-
-
-def present_text(c: str) -> Column:
-    return is_present(c)

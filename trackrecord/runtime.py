@@ -9,6 +9,7 @@ source path, so two datasets never overwrite each other's stages.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -19,15 +20,21 @@ def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` first, then a folder set with
-    ``SparkContext.setCheckpointDir``.  Raises when neither is set, because
-    a silent local fallback would lose work when an executor is lost.
+    ``SparkContext.setCheckpointDir``.  A single-machine ``local`` session
+    with neither gets a fresh folder of its own; on a cluster the setting
+    is required, because a machine-local folder would lose work when an
+    executor is lost.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
+    ctx = spark.sparkContext
+    ctx_dir = ctx.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if ctx.master.startswith("local"):
+        ctx.setCheckpointDir(tempfile.mkdtemp(prefix="trackrecord-"))
+        return ctx.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
