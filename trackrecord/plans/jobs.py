@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackrecord.config import SETTINGS
-from trackrecord.operators import careers, cleaning, groups, weights
-from trackrecord.operators.cleaning import CLEAN_COLUMNS
+from trackrecord.operators import cleaning, groups, weights
 from trackrecord.plans.build import Build
 from trackrecord.runtime import stage_root
 from trackrecord.sources.raw import FilmTables
 from trackrecord.sources.schemas import RAW_SCHEMAS
-from trackrecord.sources.stages import StageStore
+from trackrecord.sources.csv_files import export_csv, read_csv_typed
+from trackrecord.sources.schemas import FEATURES
+from trackrecord.sources.stages import StageStore, new_version
 
 T_DEFAULT = SETTINGS.default_threshold
 SWEEP = SETTINGS.thresholds
@@ -41,9 +42,8 @@ def ingest_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     store = StageStore(spark, stage_root(spark, base_dir))
     rows = []
     for name in RAW_SCHEMAS:
-        out = store.write(f"raw_{name}", getattr(tables, name), tag="raw")
+        store.write(f"raw_{name}", getattr(tables, name), tag="raw")
         rows.append((name, store.latest(f"raw_{name}", "raw")[1]))
-        del out
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
@@ -189,4 +189,23 @@ def rebuild_stages(spark: SparkSession, base_dir: str, threshold: int = T_DEFAUL
     return spark.createDataFrame(rows, "stage string, n_rows bigint")
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["CLEAN_COLUMNS", "careers"]
+def export_features_to(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
+    """Writes the threshold sweep as header CSV, one folder per threshold.
+
+    Returns the export folder (a new version each run, so a rerun never
+    mixes old and new files) and the data lines written per threshold.
+    """
+    b = Build(spark, base_dir, SWEEP)
+    version = new_version()
+    path = b.store.path("features_csv", version)
+    export_csv(b.features(), path)
+    back = read_csv_typed(spark, path, FEATURES)
+    counts = back.groupBy("roi_threshold").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = counts.select(F.col("roi_threshold").cast("int").alias("roi_threshold"),
+                           F.col("n_rows").cast("bigint").alias("n_rows"))
+    return path, counts
+
+
+def export_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exports the threshold sweep as header CSV per threshold; rows written per threshold."""
+    return export_features_to(spark, base_dir)[1]
