@@ -82,6 +82,22 @@ class StageStore:
             return None
         return rows[0]["version"], rows[0]["n_rows"]
 
+    def latest_before(self, name: str, tag: str) -> str | None:
+        """Newest committed version of ``name`` whose tag sorts before ``tag``.
+
+        Streams tag each version with their micro-batch id; a replayed batch
+        then starts again from the state as it was before that batch.
+        """
+        m = self._manifest()
+        if m is None:
+            return None
+        rows = (m.filter((F.col("stage") == name) & (F.col("tag") < tag))
+                .orderBy(F.col("tag").desc(), F.col("version").desc()).limit(1).collect())
+        return rows[0]["version"] if rows else None
+
+    def read_version(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, version))
+
     def exists(self, name: str, tag: str | None = None) -> bool:
         return self.latest(name, tag) is not None
 
