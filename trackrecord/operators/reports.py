@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackrecord.functions import roi_pct
 from trackrecord.operators.careers import expanding_baseline
@@ -86,7 +87,7 @@ def reconcile(grouped: DataFrame, clean: DataFrame, grouping: str) -> DataFrame:
         "grouping", "grouped", "total", (F.col("grouped") == F.col("total")).alias("ok"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _casefold(texts: pd.Series) -> pd.Series:
     return texts.str.casefold()
 
