@@ -55,8 +55,7 @@ class Build:
         if name not in self._done:
             target = stage_name or name
             out = self.store.write(target, build(), partition_by=partition_by, tag=self.tag)
-            found = self.store.latest(target, self.tag)
-            self._done[name] = (out, found[1] if found else out.count())
+            self._done[name] = (out, self.store.rows_written[target])
         return self._done[name]
 
     def stage(self, name: str) -> DataFrame:

@@ -37,6 +37,7 @@ class StageStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_written: dict[str, int] = {}
 
     @property
     def manifest_path(self) -> str:
@@ -57,6 +58,7 @@ class StageStore:
         out = self.spark.read.parquet(path)
         n_rows = out.count()
         self._record(name, version, n_rows, tag)
+        self.rows_written[name] = n_rows
         return out
 
     def _record(self, name: str, version: str, n_rows: int, tag: str) -> None:

@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the cleaning, credit, genre-rate, career and feature jobs.
+"""Structured Streaming versions of the cleaning, credit, group-rate, career and feature jobs.
 
 Raw rows arrive as Parquet files in a landing folder (one folder per raw
 table; a glob such as ``landing/movies/*`` is allowed).  Each job reads the
@@ -19,7 +19,7 @@ Exactly-once results come from two patterns:
 
 * row-wise jobs (cleaning, credit normalisation) use Spark's file sink,
   whose commit log lists only the files of committed batches;
-* jobs whose rows change after output (genre rates, careers, features) run
+* jobs whose rows change after output (group rates, careers, features) run
   in ``foreachBatch`` and write a new version of their stage tagged with the
   micro-batch id.  Each batch starts from the newest version tagged before
   it, so a batch replayed after a stop recomputes the same version.
@@ -125,29 +125,45 @@ def stream_normalize_credits(spark: SparkSession, landing: str, state_dir: str)
     return spark.read.parquet(out)
 
 
-# ------------------------------------------------------------- genre rates
-def stream_genre_year_rate(spark: SparkSession, landing: str, state_dir: str,
-                           threshold: int = T_DEFAULT) -> DataFrame:
-    """Keeps per-(year, genre) success counts current as titles land.
+# ------------------------------------------------------------- group rates
+def _stream_group_year_rate(spark: SparkSession, landing: str, state_dir: str, threshold: int,
+                            group: tuple[str, str], stage: str) -> DataFrame:
+    """Keeps per-(year, group) success counts current as titles land.
 
     Spark keeps the running counts per group in its state store and emits
     the groups a batch changed (update mode); those rows replace their
-    group in the ``genre_success_rate`` stage.  No group is ever closed, so
-    a title of an old year still updates that year.
+    group in the stage.  No group is ever closed, so a title of an old
+    year still updates that year.
     """
     store = StageStore(spark, state_dir)
     labelled = cleaning.clean_titles(raw_stream(spark, landing, "movies"), threshold)
-    rates = groups.group_year_rate(labelled.withColumn("roi_threshold", F.lit(int(threshold))), *groups.GENRE)
-    key = ["roi_threshold", "year", "genre"]
+    rates = groups.group_year_rate(labelled.withColumn("roi_threshold", F.lit(int(threshold))), *group)
+    key = ["roi_threshold", "year", group[0]]
 
     def merge(changed: DataFrame, previous: DataFrame | None) -> DataFrame:
         if previous is None:
             return changed
         return previous.join(changed.select(*key), key, "left_anti").unionByName(changed)
 
-    run(rates.writeStream.outputMode("update").foreachBatch(_versioned(store, "genre_success_rate", merge)),
-        state_dir, "genre_success_rate")
-    return store.read("genre_success_rate").drop("roi_threshold")
+    run(rates.writeStream.outputMode("update").foreachBatch(_versioned(store, stage, merge)),
+        state_dir, stage)
+    return store.read(stage).drop("roi_threshold")
+
+
+def stream_genre_year_rate(spark: SparkSession, landing: str, state_dir: str,
+                           threshold: int = T_DEFAULT) -> DataFrame:
+    """Per-(year, genre list) successes, titles and success fraction, kept current as titles land."""
+    return _stream_group_year_rate(spark, landing, state_dir, threshold, groups.GENRE, "genre_success_rate")
+
+
+def stream_company_year_rate(spark: SparkSession, landing: str, state_dir: str,
+                             threshold: int = T_DEFAULT) -> DataFrame:
+    """Per-(year, production company) successes, titles and success fraction, kept current as titles land.
+
+    Company text is compared exactly; NULL and empty text are one group, ``''``.
+    """
+    return _stream_group_year_rate(spark, landing, state_dir, threshold, groups.COMPANY,
+                                   "production_co_success_rate")
 
 
 # ----------------------------------------------------------------- careers
