@@ -67,3 +67,16 @@ def test_rebuild_is_repeatable(spark, small_dir):
     second = {r.stage: r.n_rows for r in jobs.rebuild_stages(spark, small_dir).collect()}
     assert first == second
     assert first["features"] == jobs.feature_table(spark, small_dir).count()
+
+
+def test_rebuild_reports_each_result_stage(spark, small_dir):
+    rows = jobs.rebuild_stages(spark, small_dir).collect()
+    assert [r.stage for r in rows] == [
+        "movies_clean", "credits_clean", "artist_movie_success_rate", "artist_movie_success_weight",
+        "movie_success_weights", "genre_success_rate", "production_co_success_rate", "features"]
+    counts = {r.stage: r.n_rows for r in rows}
+    assert counts["movies_clean"] == jobs.clean_titles(spark, small_dir).count()
+    assert counts["credits_clean"] == jobs.normalize_credits(spark, small_dir).count()
+    assert counts["artist_movie_success_weight"] == jobs.artist_weights(spark, small_dir).count()
+    assert counts["movie_success_weights"] == jobs.pivot_role_weights(spark, small_dir).count()
+    assert counts["production_co_success_rate"] == jobs.company_year_rate(spark, small_dir).count()

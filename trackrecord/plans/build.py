@@ -30,6 +30,9 @@ STAGE_ORDER = (
     "artist_movie_success_weight", "movie_success_weights", "genre_success_rate",
     "production_co_success_rate", "features",
 )
+# Stages a rebuild reports, each holding one job's result; the role
+# baseline is an intermediate of the credit weights.
+REPORTED_STAGES = tuple(s for s in STAGE_ORDER if s != "pct_success_year")
 
 
 class Build:
@@ -143,9 +146,7 @@ class Build:
             self.movies_clean(), self.title_weights()), partition_by=partition)[0]
 
     def rebuild(self) -> list[tuple[str, int]]:
-        """Builds every stage in dependency order; returns (stage, rows) per stage."""
-        out = []
+        """Builds every stage in dependency order; returns (stage, rows) per reported stage."""
         for name in STAGE_ORDER:
             self.stage(name)
-            out.append((name, self._done[name][1]))
-        return out
+        return [(name, self._done[name][1]) for name in REPORTED_STAGES]
