@@ -174,7 +174,8 @@ def feature_table_year_grain(spark: SparkSession, base_dir: str, threshold: int
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels and all weights rebuilt at 0, 55 and 100 percent in one run."""
-    return Build(spark, base_dir, SWEEP).features()
+    features = Build(spark, base_dir, SWEEP).features()
+    return features.select("roi_threshold", *[c for c in features.columns if c != "roi_threshold"])
 
 
 def rebuild_stages(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT) -> DataFrame:
