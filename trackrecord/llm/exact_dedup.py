@@ -165,3 +165,9 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return join_groups(digests, index, "digest", "group_size", total).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
     )
+
+
+def last_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, that with the largest id."""
+    others = exact_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_other"))
+    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")

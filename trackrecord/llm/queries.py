@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackrecord.llm import decontaminate, exact_dedup, licenses, packing, token_counts as counts, warc
+from trackrecord.llm import decontaminate, exact_dedup, licenses, near_dup, packing, repeats, toxicity, warc
+from trackrecord.llm import personal_data as private
+from trackrecord.llm import token_counts as counts
 from trackrecord.llm.shared import read_table
 
 
@@ -12,6 +14,26 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents", "doc_id", "text")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier."""
+    return repeats.without_repeats(documents(spark, folder)).drop("kept")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity and offending words of each document."""
+    return toxicity.toxicity(documents(spark, folder), read_table(spark, folder, "labels", "doc_id", "toxic"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return private.personal_data(documents(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of near-duplicate documents."""
+    return near_dup.near_duplicates(documents(spark, folder))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases quoted in each document."""
     return licenses.license_labels(documents(spark, folder))

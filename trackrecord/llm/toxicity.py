@@ -261,3 +261,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     tagged = docs.select("doc_id", tag_column(docs, train(docs, labels)).alias("found"))
     score = F.col("found.score")
     return tagged.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= REJECT_AT).cast("int").alias("predicted"), F.col("found.spans").alias("spans"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that score ``REJECT_AT`` or more; all columns stay as they are."""
+    return docs.where(tag_column(docs, train(docs, labels))["score"] < REJECT_AT)
