@@ -176,8 +176,25 @@ def maximal_repeats(symbols: np.ndarray, starts: np.ndarray, common: np.ndarray,
                 stack.append((left, now))
 
 
+def with_repeats(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which rows have a string of ``LENGTH`` bytes whose hash stands elsewhere too; others have no repeat."""
+    size = np.diff(rows)
+    row = np.repeat(np.arange(len(size)), size)[: len(data) - LENGTH + 1]
+    inside = np.arange(len(row)) + LENGTH <= rows[1:][row]
+    strings, row = ngram_hashes(BYTES[data], LENGTH)[inside], row[inside]
+    order = np.argsort(strings)
+    same = strings[order[1:]] == strings[order[:-1]]
+    found = np.zeros(len(size), bool)
+    found[row[order[1:][same]]] = found[row[order[:-1][same]]] = True
+    return found
+
+
 def _search(table: pa.Table, begins: np.ndarray) -> Iterator[pa.RecordBatch]:
     """All occurrences of maximal repeats but the earliest."""
+    ends = np.cumsum(table["count"].to_numpy().astype(np.int64) + LENGTH - 1)
+    table = table.filter(pa.array(with_repeats(np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8), np.concatenate([[0], ends]))))
+    if not table.num_rows:
+        return
     blob = b"".join(table["bytes"].to_pylist())
     doc, begin, count = (table[c].to_numpy().astype(np.int64) for c in ("doc_id", "start", "count"))
     rows = np.concatenate([[0], np.cumsum(count + LENGTH - 1)])
@@ -206,7 +223,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     edges = met.where(~F.col("known")).groupBy("doc_id").agg(F.collect_list(F.struct("part", "start", "count")).alias("windows"))
     raw = texts.join(edges, "doc_id").select("doc_id", F.col("text").cast("binary").alias("raw"), F.explode("windows").alias("w"))
     cut = F.substring("raw", F.col("w.start") + 1, F.col("w.count") + LENGTH - 1)
-    found = by_part(raw.select("w.part", "doc_id", "w.start", "w.count", cut.alias("bytes")), _search, "doc_id long, start int, end int", 20_000)
+    found = by_part(raw.select("w.part", "doc_id", "w.start", "w.count", cut.alias("bytes")), _search, "doc_id long, start int, end int", 4_000)
     return found.unionByName(met.where("known").select("doc_id", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end")))
 
 
