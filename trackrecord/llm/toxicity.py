@@ -95,9 +95,9 @@ class ToxicityModel:
     score: np.ndarray
     near: np.ndarray
 
-    def word_odds(self, words: Words) -> np.ndarray:
-        total = np.full(len(words.hash), self.bias)
-        for column in token_features(words).T:
+    def word_odds(self, features: np.ndarray) -> np.ndarray:
+        total = np.full(len(features), self.bias)
+        for column in features.T:
             at = np.flatnonzero(self.near[column & np.uint64(len(self.near) - 1)])
             place = np.minimum(np.searchsorted(self.features, column[at]), len(self.features) - 1)
             same = self.features[place] == column[at]
@@ -118,7 +118,7 @@ class ToxicityModel:
         scores, spans = [], []
         for texts in text_blocks(column):
             words = find_words(texts)
-            p = marginals(self.word_odds(words), words.offsets, self.first, self.stay)
+            p = marginals(self.word_odds(token_features(words)), words.offsets, self.first, self.stay)
             scores += (1 / (1 + np.exp(-self.document_features(p, words.offsets) @ self.score))).tolist()
             rows: list[list[dict]] = [[] for _ in range(len(words.offsets) - 1)]
             hot = np.flatnonzero(p >= SPAN_P)
@@ -140,14 +140,26 @@ def offending_features(rows: list[np.ndarray], toxic: np.ndarray, cover: int = 3
     ``rows`` has each document's features. The feature that is in most toxic documents not yet
     covered, less ten times its clean ones, is taken again and again while it gains three or more.
     """
-    rows = [np.unique(r) for r in rows]
-    values, index = np.unique(np.concatenate(rows), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    clean = np.bincount(index[~toxic[row]], minlength=len(values))
-    total = np.bincount(index[toxic[row]], minlength=len(values)) - 10 * clean
-    kept = toxic[row] & (total[index] >= 3)
-    index, row, found = index[kept], row[kept], []
-    times = np.zeros(len(rows), int)
+    bad = [np.unique(row) for row, is_toxic in zip(rows, toxic.tolist(), strict=True) if is_toxic]
+    values, count = np.unique(np.concatenate(bad), return_counts=True)
+    values = values[count >= 3]
+    clean = np.zeros(len(values), int)
+    if not len(values):
+        return values
+
+    def within(row: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(values, row), len(values) - 1)
+        return np.unique(place[values[place] == row])
+
+    for row, is_toxic in zip(rows, toxic.tolist(), strict=True):
+        if not is_toxic:
+            clean[within(row)] += 1
+    places = [within(row) for row in bad]
+    index = np.concatenate(places)
+    row = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    total = np.bincount(index, minlength=len(values)) - 10 * clean
+    index, row, found = index[total[index] >= 3], row[total[index] >= 3], []
+    times = np.zeros(len(places), int)
     while len(index):
         gain = np.bincount(index) - 10 * clean[: index.max() + 1]
         best = int(np.argmax(gain))
@@ -200,8 +212,8 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, size: int, steps: int =
 
 def fit_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit the chain and the document score to labelled texts. Without both classes every score is the same."""
-    parts = [(words, token_features(words)) for words in map(find_words, text_blocks(texts))]
-    rows = [x[a:b] for words, x in parts for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True)]
+    parts = [(words.offsets, token_features(words)) for words in map(find_words, text_blocks(texts))]
+    rows = [x[a:b] for offsets, x in parts for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     both = 0 < toxic.sum() < len(toxic)
     features = np.sort(offending_features([r.ravel() for r in rows], toxic)) if both else np.zeros(0, np.uint64)
     near = np.zeros(1 << 20, bool)
@@ -223,7 +235,7 @@ def fit_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
             labels.append(hit[start : start + SEQUENCE])
     if coded:
         model.weights, model.bias, model.first, model.stay = fit_chain(np.stack(coded), np.stack(labels), size)
-    x = np.concatenate([model.document_features(marginals(model.word_odds(w), w.offsets, model.first, model.stay), w.offsets) for w, _ in parts])
+    x = np.concatenate([model.document_features(marginals(model.word_odds(f), offsets, model.first, model.stay), offsets) for offsets, f in parts])
     for _ in range(30):  # Newton steps of a logistic regression with a small ridge
         p = 1 / (1 + np.exp(-np.clip(x @ model.score, -30, 30)))
         model.score = model.score + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(3), x.T @ (toxic - p) - 0.1 * model.score)
