@@ -4,8 +4,6 @@ from trackrecord.functions.measures import (
     chi2_upper_tail,
     harmonic_diff,
     normal_two_sided_p,
-    or_zero,
-    rate_pct,
     roi_pct,
     success_flag,
     zscore,
@@ -21,11 +19,12 @@ from trackrecord.functions.parsing import (
     normalise_role,
     strip_carriage_returns,
     whole_number,
+    year_number,
 )
 
 __all__ = [
     "all_digits", "blank_as_empty", "chi2_upper_tail", "double_or_null", "harmonic_diff",
     "int_or_null", "is_missing", "is_present", "money_value", "normal_two_sided_p",
-    "normalise_role", "or_zero", "rate_pct", "roi_pct", "strip_carriage_returns",
-    "success_flag", "whole_number", "zscore",
+    "normalise_role", "roi_pct", "strip_carriage_returns",
+    "success_flag", "whole_number", "year_number", "zscore",
 ]

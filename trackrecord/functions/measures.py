@@ -37,11 +37,6 @@ def success_flag(gross: Column | str, budget: Column | str, threshold: Column |
     return F.when(lhs >= rhs, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def rate_pct(num: Column | str, den: Column | str) -> Column:
-    """100 * num / den as a double."""
-    return _col(num).cast("double") / _col(den).cast("double") * F.lit(100.0)
-
-
 def zscore(x: Column | str, mean: Column | str, sd: Column | str, zero_sd: float = 1e-9) -> Column:
     """(x - mean) / sd, or 0 when x is NULL or the deviation is (near) zero."""
     x, mean, sd = _col(x), _col(mean), _col(sd)
@@ -49,11 +44,6 @@ def zscore(x: Column | str, mean: Column | str, sd: Column | str, zero_sd: float
     return F.coalesce(z, F.lit(0.0))
 
 
-def or_zero(c: Column | str) -> Column:
-    """A missing weight becomes 0."""
-    return F.coalesce(_col(c).cast("double"), F.lit(0.0))
-
-
 # Harmonic numbers H(0) .. H(64), exact fractions rounded once to double.
 _SMALL_N = 64
 _H_TABLE = [float(sum((Fraction(1, k) for k in range(1, n + 1)), Fraction(0))) for n in range(_SMALL_N + 1)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,10 +38,16 @@ def whole_number(c: Column | str) -> Column:
 
     This is the lenient conversion the cleaning rules use for money and
     years: junk, partial forms such as ``TV Movie 2019`` and missing values
-    become 0 and are then removed by the range rules.
+    become 0 and are then removed by the range rules.  So do digits beyond
+    the range of a bigint.
     """
     c = _col(c)
-    return F.when(all_digits(c), c.try_cast("bigint")).otherwise(F.lit(0)).cast("bigint")
+    return F.coalesce(F.when(all_digits(c), c.try_cast("bigint")), F.lit(0).cast("bigint"))
+
+
+def year_number(c: Column | str) -> Column:
+    """The text as an int year when it is all digits and fits, else 0."""
+    return F.coalesce(int_or_null(c), F.lit(0))
 
 
 def money_value(c: Column | str) -> Column:

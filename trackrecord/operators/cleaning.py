@@ -23,7 +23,7 @@ from trackrecord.functions import (
     normalise_role,
     roi_pct,
     success_flag,
-    whole_number,
+    year_number,
 )
 from trackrecord.sources.schemas import CLEAN_TITLES
 
@@ -45,7 +45,7 @@ def _rule_failures(s: Settings) -> list[tuple[str, Column]]:
         ("no_budget", is_missing("budget")),
         ("not_dollar", ~F.coalesce(F.col("budget").startswith(s.currency_prefix), F.lit(False))),
         ("zero_budget", budget_value == F.lit(0)),
-        ("before_1979", whole_number("year") < F.lit(s.min_year)),
+        ("before_1979", year_number("year") < F.lit(s.min_year)),
         ("small_budget", budget_value < F.lit(s.min_budget)),
     ]
 
@@ -72,7 +72,7 @@ def clean_title_base(movies: DataFrame, s: Settings = SETTINGS) -> DataFrame:
         F.col("imdb_title_id"),
         F.col("title"),
         F.col("original_title"),
-        whole_number("year").cast("int").alias("year"),
+        year_number("year").alias("year"),
         F.col("date_published"),
         F.col("genre"),
         int_or_null("duration").alias("duration"),

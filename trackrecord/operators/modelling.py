@@ -12,6 +12,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -98,12 +100,18 @@ def fit_logistic(train: DataFrame, predictors: Sequence[str], C: float = 1.0,
     lr = LogisticRegression(
         featuresCol="_features", labelCol="_label", family="binomial",
         regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, tol=1e-11, maxIter=2000,
+        fitIntercept=True, tol=1e-10, maxIter=2000,
     )
     m = lr.fit(_assembled(train, predictors, label))
     return LinearModel(tuple(predictors), float(m.intercept), tuple(float(x) for x in m.coefficients))
 
 
+# What MLlib says when the information matrix cannot be inverted.
+NO_MAXIMUM = ("SingularMatrixException", "not positive definite", "No Std. Error", "singular")
+# Largest standard error of a scaled coefficient, times the root of the number of rows, with a finite maximum.
+MOST_SPREAD = 1e5
+
+
 @dataclass(frozen=True)
 class LogitTable:
     """Unpenalised no-intercept logit: coefficients with their inference, and fit totals."""
@@ -132,8 +140,13 @@ def fit_logit_table(train: DataFrame, predictors: Sequence[str], label: str = LA
     """Maximum-likelihood logit without intercept, by IRLS, with Wald inference.
 
     Standard errors are the square roots of the inverse Fisher information
-    at the optimum.  When the fit does not converge to a finite maximum
-    (separation), every value is NULL.
+    at the optimum.  Every value is NULL when no single finite maximum exists
+    (separated labels, or predictors that depend on each other).
+
+    Predictors are divided by their root mean square for the fit, so neither the
+    result nor these tests depend on their scale.  Where the likelihood keeps
+    rising, the information in that direction vanishes, and the standard
+    error grows past any that the number of rows could explain.
     """
     predictors = tuple(predictors)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).collect()[0]
@@ -142,22 +155,29 @@ def fit_logit_table(train: DataFrame, predictors: Sequence[str], label: str = LA
                        (None,) * len(predictors), (None,) * len(predictors), n, pos, None)
     if n == 0 or pos == 0 or pos == n:
         return empty
+    spread = train.agg(*(F.sqrt(F.avg(F.pow(F.col(c), 2))).alias(c) for c in predictors)).collect()[0]
+    scale = [float(v or 0.0) for v in spread]
+    if not all(scale):
+        return empty
+    scaled = train.select(label, *((F.col(c) / F.lit(v)).alias(c) for c, v in zip(predictors, scale)))
     glr = GeneralizedLinearRegression(
         featuresCol="_features", labelCol="_label", family="binomial", link="logit",
         fitIntercept=False, regParam=0.0, maxIter=max_iter, tol=1e-12,
     )
     try:
-        m = glr.fit(_assembled(train, predictors, label))
+        m = glr.fit(_assembled(scaled, predictors, label))
         summary = m.summary
         coef = [float(x) for x in m.coefficients]
         se = [float(x) for x in summary.coefficientStandardErrors]
         deviance = float(summary.deviance)
-        converged = summary.numIterations < max_iter
-    except Exception:  # singular information matrix: no finite maximum
-        return empty
+    except (PySparkException, Py4JJavaError) as error:
+        if any(text in str(error) for text in NO_MAXIMUM):
+            return empty
+        raise
     finite = all(math.isfinite(v) for v in coef + se) and all(s > 0 for s in se)
-    if not (converged and finite) or max(abs(c) for c in coef) > 1e3 or deviance < 1e-8:
+    if not finite or max(se) * math.sqrt(n) > MOST_SPREAD:
         return empty
+    coef, se = ([v / s for v, s in zip(values, scale)] for values in (coef, se))
     z = [c / s for c, s in zip(coef, se)]
     p = [normal_two_sided_p(v) for v in z]
     return LogitTable(predictors, tuple(coef), tuple(se), tuple(z), tuple(p), n, pos, -deviance / 2.0)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackrecord.runtime import shuffle_partitions
+from trackrecord.runtime import shuffle_partitions, write_once
 
 # Rows below which a data-derived table may be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -43,7 +43,9 @@ def position_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
 
     ``group_cols + order_cols`` must identify a row.  The result equals
     ``row_number()`` over ``Window.partitionBy(group_cols).orderBy(order_cols)``,
-    but no task ever holds more than one range chunk.
+    but no task ever holds more than one range chunk.  Range bounds come from a
+    sample, so the numbered rows are written once and both the chunk counts and
+    the result are read from there.
 
     ``stats_rows_bound`` bounds the number of (group, chunk) pairs (groups
     plus chunks); when it is known and small, the per-chunk table is
@@ -52,11 +54,12 @@ def position_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     group_cols, order_cols = list(group_cols), list(order_cols)
     n = n_chunks or shuffle_partitions(df.sparkSession)
     keys = group_cols + order_cols
-    ranged = (
+    ranged = write_once(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_chunk", F.shiftright(F.col("_row"), _ROW_BITS))
+        .withColumn("_chunk", F.shiftright(F.col("_row"), _ROW_BITS)),
+        "positions",
     )
     before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     stats = (

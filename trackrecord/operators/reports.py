@@ -44,7 +44,8 @@ def role_year_roi(credits: DataFrame, clean_base: DataFrame, artists: DataFrame)
     person, whatever its role.  Credits are first counted per (person,
     year); each pair then carries that count as its multiplicity, and the
     deviation is taken in a second pass around the group mean, which is
-    numerically stable.
+    numerically stable.  There is one mean per year and role, a few thousand
+    at most, so the means are broadcast.
     """
     per_year = (
         credits.select(TITLE, PERSON).join(clean_base.select(TITLE, "year"), TITLE)
@@ -56,7 +57,7 @@ def role_year_roi(credits: DataFrame, clean_base: DataFrame, artists: DataFrame)
         (F.sum(F.col("_mult") * F.col("pct_profitable")) / F.sum("_mult")).alias("pct_profitable"),
     )
     dev = (
-        pairs.join(means.select("year", ROLE, F.col("pct_profitable").alias("_mean")), ["year", ROLE])
+        pairs.join(F.broadcast(means.select("year", ROLE, F.col("pct_profitable").alias("_mean"))), ["year", ROLE])
         .groupBy("year", ROLE)
         .agg(F.sum(F.col("_mult") * F.pow(F.col("pct_profitable") - F.col("_mean"), 2)).alias("_ss"))
     )

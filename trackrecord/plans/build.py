@@ -75,7 +75,8 @@ class Build:
             base = cleaning.clean_title_base(self.tables.movies, self.s)
             return cleaning.with_thresholds(base, self.thresholds).select(
                 "roi_threshold", *cleaning.CLEAN_COLUMNS)
-        return self._stage("movies_clean", build)[0]
+        partition = ["roi_threshold"] if len(self.thresholds) > 1 else None  # a single threshold's rows are read alone
+        return self._stage("movies_clean", build, partition_by=partition)[0]
 
     def clean_base(self) -> DataFrame:
         """Clean titles without a label, one row per title (read from the clean stage)."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackrecord.config import SETTINGS
-from trackrecord.operators import cleaning, groups, weights
+from trackrecord.operators import cleaning, groups, reports, weights
 from trackrecord.plans.build import Build
 from trackrecord.runtime import stage_root
 from trackrecord.sources.raw import FilmTables
@@ -42,8 +42,8 @@ def ingest_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     store = StageStore(spark, stage_root(spark, base_dir))
     rows = []
     for name in RAW_SCHEMAS:
-        store.write(f"raw_{name}", getattr(tables, name), tag="raw")
-        rows.append((name, store.latest(f"raw_{name}", "raw")[1]))
+        store.write(name, getattr(tables, name), tag="raw")
+        rows.append((name, store.rows_written[name]))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
@@ -162,9 +162,20 @@ def fill_missing_weights(spark: SparkSession, base_dir: str, threshold: int = T_
     return _one(Build(spark, base_dir, [threshold]).title_weights())
 
 
-def feature_table(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT) -> DataFrame:
-    """Flagship: each clean title with its label and seven track-record weights."""
-    return _one(Build(spark, base_dir, [threshold]).features())
+def feature_table(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT, fmt: str = "parquet") -> DataFrame:
+    """Flagship: each clean title with its label and seven track-record weights.
+
+    ``fmt`` is ``parquet`` or ``csv``, the format of the raw tables.
+    """
+    return _one(Build(spark, base_dir, [threshold], fmt=fmt).features())
+
+
+def genre_titles(spark: SparkSession, base_dir: str, genre: str = "Comedy, Drama", threshold: int = T_DEFAULT) -> DataFrame:
+    """The feature rows of one whole genre list, matched ignoring case.
+
+    Their weights come from all titles, so the filter follows the build.
+    """
+    return reports.lookup_equal(feature_table(spark, base_dir, threshold), "genre", genre)
 
 
 def feature_table_year_grain(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT) -> DataFrame:
@@ -193,8 +204,9 @@ def rebuild_stages(spark: SparkSession, base_dir: str, threshold: int = T_DEFAUL
 def export_features_to(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
     """Writes the threshold sweep as header CSV, one folder per threshold.
 
-    Returns the export folder (a new version each run, so a rerun never
-    mixes old and new files) and the data lines written per threshold.
+    Returns the export folder and the data lines written per threshold.  Each
+    run writes a new folder and, once it is complete, makes it the current
+    export, so readers that go through ``read_export`` never see old files.
     """
     b = Build(spark, base_dir, SWEEP)
     version = new_version()
@@ -204,9 +216,19 @@ def export_features_to(spark: SparkSession, base_dir: str) -> tuple[str, DataFra
     counts = back.groupBy("roi_threshold").agg(F.count(F.lit(1)).alias("n_rows"))
     counts = counts.select(F.col("roi_threshold").cast("int").alias("roi_threshold"),
                            F.col("n_rows").cast("bigint").alias("n_rows"))
+    b.store.publish("features_csv", version, back.count())
     return path, counts
 
 
+def read_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the current CSV export."""
+    store = StageStore(spark, stage_root(spark, base_dir))
+    found = store.latest("features_csv")
+    if found is None:
+        raise FileNotFoundError(f"no feature export of {base_dir}")
+    return read_csv_typed(spark, store.path("features_csv", found[0]), FEATURES)
+
+
 def export_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exports the threshold sweep as header CSV per threshold; rows written per threshold."""
     return export_features_to(spark, base_dir)[1]

@@ -6,7 +6,7 @@ model frame once (``ModelLab``), and reports one view of the fits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackrecord.config import SETTINGS
@@ -87,8 +87,13 @@ _LOGIT_SCHEMA = ("roi_threshold int, feature string, coef double, se double, z d
                  "lo95 double, hi95 double")
 
 
-def _logit_rows(lab: ModelLab):
-    return [(t, *r) for t in lab.thresholds for r in lab.logit(t).rows()]
+def _logit_rows(lab: ModelLab, fit_on: str = "train"):
+    return [(t, *r) for t in lab.thresholds for r in lab.logit(t, fit_on).rows()]
+
+
+def development_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same logit on all development titles, on which the final predictors are chosen."""
+    return spark.createDataFrame(_logit_rows(ModelLab(spark, base_dir), "development"), _LOGIT_SCHEMA)
 
 
 def logit_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,6 +165,22 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
                     "f1", "support", "accuracy")
 
 
+def tree_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, with averages, for the Gini tree.
+
+    Test titles are scored by the tree fitted on train rows, hold-out titles by the one refitted
+    on all development titles.
+    """
+    lab = ModelLab(spark, base_dir)
+    scored = [lab.scored_tree(rows, fit_on).withColumn("eval_split", F.lit(rows))
+              for rows, fit_on in (("test", "train"), ("holdout", "development"))]
+    cells = M.confusion(scored[0].unionByName(scored[1]), lab.key_rows())
+    r = M.classification_report(cells, ["roi_threshold", "eval_split"])
+    accuracy = F.when(F.max("support").over(Window.partitionBy("roi_threshold", "eval_split")) > 0, F.col("accuracy"))
+    return r.select("roi_threshold", F.col("eval_split").alias("split"), "label", "precision", "recall",
+                    "f1", "support", accuracy.alias("accuracy"))
+
+
 def logistic_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full and reduced logistic models refitted on development titles, scored on the hold-out."""
     lab = ModelLab(spark, base_dir)

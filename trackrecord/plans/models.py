@@ -9,7 +9,9 @@ over the frame with a per-threshold CASE expression of the fitted numbers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from trackrecord.plans.build import Build
 from trackrecord.runtime import scratch_root
 from trackrecord.sources.stages import new_version
 
+T = TypeVar("T")
+
 FRAME_COLUMNS = ["roi_threshold", "imdb_title_id", "success_flag", "year", *SETTINGS.predictors]
 
 
@@ -71,15 +75,16 @@ class ModelLab:
 
     # ------------------------------------------------------------------ fits
     def logistic(self, threshold: int, predictors: str = "full", fit_on: str = "train") -> M.LinearModel | None:
-        key = ("logistic", threshold, predictors, fit_on)
+        chosen = self.predictor_set(predictors, threshold)
+        key = ("logistic", threshold, chosen, fit_on)
         if key not in self._fits:
-            self._fits[key] = M.fit_logistic(self.rows(fit_on, threshold), self.predictor_set(predictors, threshold))
+            self._fits[key] = M.fit_logistic(self.rows(fit_on, threshold), chosen)
         return self._fits[key]
 
-    def logit(self, threshold: int) -> M.LogitTable:
-        key = ("logit", threshold)
+    def logit(self, threshold: int, fit_on: str = "train") -> M.LogitTable:
+        key = ("logit", threshold, fit_on)
         if key not in self._fits:
-            self._fits[key] = M.fit_logit_table(self.rows("train", threshold), self.s.predictors)
+            self._fits[key] = M.fit_logit_table(self.rows(fit_on, threshold), self.s.predictors)
         return self._fits[key]
 
     def tree(self, threshold: int, fit_on: str = "train") -> list[M.TreeNode]:
@@ -92,6 +97,12 @@ class ModelLab:
         return self._fits[key]
 
     # ------------------------------------------------------------------ scoring
+    def _for_each(self, fit: Callable[[int], T]) -> dict[int, T]:
+        """``fit`` of every threshold; the fits are independent jobs and run side by side."""
+        self.frame()
+        with ThreadPoolExecutor(len(self.thresholds)) as pool:
+            return dict(zip(self.thresholds, pool.map(fit, self.thresholds)))
+
     def _by_threshold(self, exprs: dict[int, Column | None], default: Column) -> Column:
         out = None
         for t, e in exprs.items():
@@ -101,15 +112,15 @@ class ModelLab:
 
     def scored_logistic(self, rows: str, predictors: str = "full", fit_on: str = "train") -> DataFrame:
         """``rows`` of every threshold with ``probability`` and ``prediction`` from the chosen fit."""
-        models = {t: self.logistic(t, predictors, fit_on) for t in self.thresholds}
+        models = self._for_each(lambda t: self.logistic(t, predictors, fit_on))
         prob = self._by_threshold({t: (m.probability() if m else None) for t, m in models.items()},
                                   F.lit(None).cast("double"))
         df = self.rows(rows).withColumn("probability", prob)
         return df.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0))
 
     def scored_tree(self, rows: str, fit_on: str = "train") -> DataFrame:
-        preds = {t: (M.tree_prediction(self.tree(t, fit_on)) if self.tree(t, fit_on) else None)
-                 for t in self.thresholds}
+        trees = self._for_each(lambda t: self.tree(t, fit_on))
+        preds = {t: (M.tree_prediction(tree) if tree else None) for t, tree in trees.items()}
         return self.rows(rows).withColumn("prediction", self._by_threshold(preds, F.lit(0)))
 
     def logistic_sets(self, predictors: str = "full") -> DataFrame:

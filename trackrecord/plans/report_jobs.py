@@ -15,9 +15,7 @@ from trackrecord.operators import groups, profiling, reports
 from trackrecord.operators.modelling import model_frame as _model_frame
 from trackrecord.plans.build import Build
 from trackrecord.plans.jobs import _one
-from trackrecord.runtime import stage_root
 from trackrecord.sources.raw import FilmTables
-from trackrecord.sources.stages import StageStore
 
 T_DEFAULT = SETTINGS.default_threshold
 
@@ -157,7 +155,3 @@ def approx_distinct_people(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_roi_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact count and approximate return quartiles and 90th percentile per year."""
     return profiling.approx_roi_quantiles(Build(spark, base_dir).clean_base())
-
-
-def quarantine_store(spark: SparkSession, base_dir: str) -> StageStore:
-    return StageStore(spark, stage_root(spark, base_dir))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STAGE_ROOT_CONF = "spark.trackrecord.stageDir"
 
@@ -40,6 +41,17 @@ def checkpoint_base(spark: SparkSession) -> str:
     )
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back.
+
+    Whatever reads the result sees the same rows, however often it is used,
+    and a lost executor cannot make a part of it come out differently.
+    """
+    path = f"{checkpoint_base(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def source_digest(base_dir: str) -> str:
     """Short stable digest naming one source folder."""
     return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -25,7 +25,7 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return load_csv(spark, path, schema)
+        return load_csv(spark, path, schema, multi_line=True)
     raise ValueError(f"unsupported source format {fmt!r}")
 
 

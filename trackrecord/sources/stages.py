@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,6 +62,10 @@ class StageStore:
         self.rows_written[name] = n_rows
         return out
 
+    def publish(self, name: str, version: str, n_rows: int, tag: str = "") -> None:
+        """Makes files already complete under ``path(name, version)`` the stage's newest version."""
+        self._record(name, version, n_rows, tag)
+
     def _record(self, name: str, version: str, n_rows: int, tag: str) -> None:
         row = self.spark.createDataFrame([(name, version, n_rows, tag)], _MANIFEST_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.manifest_path)
@@ -68,8 +73,10 @@ class StageStore:
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:  # no stage written yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # no stage written yet
+                return None
+            raise
 
     def latest(self, name: str, tag: str | None = None) -> tuple[str, int] | None:
         """(version, n_rows) of the newest committed version, optionally with a tag."""
