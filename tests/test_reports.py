@@ -156,3 +156,16 @@ def test_company_prefix_and_genre_lookups(spark, mid_dir):
     got = report_jobs.genre_history_lookup(spark, mid_dir, genre.lower()).toPandas()
     want = gprior[gprior.genre.str.casefold() == genre.casefold()]
     assert_same_rows(got, want[got.columns.tolist()])
+
+
+def test_genre_year_roi_equals_a_plain_computation(spark, mid_dir):
+    clean = jobs.clean_titles(spark, mid_dir).select("year", "genre", "pct_profitable").toPandas()
+    want = {key: sorted(rows.pct_profitable) for key, rows in clean.groupby(["year", "genre"])}
+    got = report_jobs.genre_year_roi(spark, mid_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        values = want[r.year, r.genre]
+        n = len(values)
+        assert r.num_movies == n and abs(r.avg_pct_profitable - sum(values) / n) < 1e-6
+        assert [r.q25, r.q50, r.q75] == [values[-(-k * n // 4) - 1] for k in (1, 2, 3)]
+        assert abs(r.std_profitable - (sum((v - r.avg_pct_profitable) ** 2 for v in values) / n) ** 0.5) < 1e-5

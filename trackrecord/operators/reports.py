@@ -68,6 +68,20 @@ def role_year_roi(credits: DataFrame, clean_base: DataFrame, artists: DataFrame)
     )
 
 
+def genre_year_roi(clean_base: DataFrame) -> DataFrame:
+    """Mean, population deviation and exact quartiles of title return per year and whole genre list.
+
+    A quartile is always a return that occurs.  Equal returns are counted before the
+    shuffle, so a large genre sends one row per distinct value and task.
+    """
+    quartile = lambda q: F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY pct_profitable)")
+    return clean_base.groupBy("year", "genre").agg(
+        F.count(F.lit(1)).alias("num_movies"), F.avg("pct_profitable").alias("avg_pct_profitable"),
+        F.stddev_pop("pct_profitable").alias("std_profitable"),
+        quartile(0.25).alias("q25"), quartile(0.5).alias("q50"), quartile(0.75).alias("q75"),
+    )
+
+
 def role_roi_baseline(role_year: DataFrame) -> DataFrame:
     """Year-to-date means of the yearly return statistics per role (``pct_profitable_year``)."""
     return expanding_baseline(

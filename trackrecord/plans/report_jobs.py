@@ -35,6 +35,11 @@ def role_year_roi(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.role_year_roi(b.credits_clean(), b.clean_base(), artists)
 
 
+def genre_year_roi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, spread and quartiles of title return per year and genre list."""
+    return reports.genre_year_roi(Build(spark, base_dir).clean_base())
+
+
 def role_roi_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-to-date return baseline per role (the ``pct_profitable_year`` stage)."""
     b = Build(spark, base_dir)
