@@ -18,7 +18,6 @@ from trackrecord.functions import (
     double_or_null,
     int_or_null,
     is_missing,
-    is_present,
     money_value,
     normalise_role,
     roi_pct,
