@@ -28,6 +28,9 @@ JOBS = {
     "feature_table": jobs.feature_table,
     "artist_profitability": report_jobs.artist_profitability,
     "role_year_roi": report_jobs.role_year_roi,
+    "audience_record": report_jobs.audience_record,
+    "repeat_collaborations": report_jobs.repeat_collaborations,
+    "company_spellings": report_jobs.company_spellings,
 }
 
 

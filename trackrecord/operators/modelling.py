@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.config import SETTINGS, Settings
-from trackrecord.functions import normal_two_sided_p
+from trackrecord.functions import normal_two_sided_p, roi_pct
 
 LABEL = SETTINGS.label
 Z95 = 1.959964
@@ -343,3 +344,43 @@ def classification_report(confusion_long: DataFrame, keys: Sequence[str]) -> Dat
     return w.select(*keys, rows, "acc").select(
         *keys, "_r.label", "_r.precision", "_r.recall", "_r.f1",
         F.col("_r.support").cast("bigint").alias("support"), F.col("acc").alias("accuracy"))
+
+
+def score_bands(scored: DataFrame, thresholds: Sequence[int], bands: int = 10, label: str = LABEL) -> DataFrame:
+    """Titles, successes, mean probability and return of the sums per threshold and probability band.
+
+    Every band has a row; an empty one has no mean and no return.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    counts = scored.groupBy("roi_threshold", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("num_success"), F.avg("probability").alias("avg_probability"),
+        roi_pct(F.sum("worldwide_gross_income"), F.sum("budget")).alias("pct_profitable"))
+    grid = scored.sparkSession.createDataFrame(
+        [(int(t), b) for t in thresholds for b in range(bands)], "roi_threshold int, band int")
+    return grid.join(F.broadcast(counts), ["roi_threshold", "band"], "left").select(
+        "roi_threshold", "band", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", "num_success")),
+        "avg_probability", "pct_profitable")
+
+
+def rolling_backtest(frame: DataFrame, predictors: Sequence[str], label: str = LABEL, at_once: int = 8) -> DataFrame:
+    """Confusion counts of each year under the model fitted on all years before it.
+
+    There is one fit per calendar year; they are independent and run ``at_once`` side by side.
+    """
+    years = frame.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos")).orderBy("year").collect()
+    past, n, pos = [], 0, 0
+    for row in years:
+        if 0 < pos < n:
+            past.append((row["year"], n))
+        n, pos = n + row["n"], pos + row["pos"]
+    with ThreadPoolExecutor(at_once) as pool:
+        fits = list(pool.map(lambda y: fit_logistic(frame.filter(F.col("year") < y[0]), predictors, label=label), past))
+    models = frame.sparkSession.createDataFrame(
+        [(year, n_train, fit.intercept, list(fit.coefficients)) for (year, n_train), fit in zip(past, fits)],
+        "year int, n_train bigint, _intercept double, _slopes array<double>")
+    logit = F.col("_intercept")
+    for i, name in enumerate(predictors):
+        logit = logit + F.col("_slopes")[i] * F.col(name)
+    scored = frame.join(F.broadcast(models), "year").withColumn("prediction", (logit > 0).cast("int"))
+    cells = cells_wide(confusion(scored, models.select("year", "n_train"), label), ["year", "n_train"])
+    return cells.select("year", "n_train", "n", "tn", "fp", "fn", "tp", "accuracy")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,35 @@ def pairwise_density(frame: DataFrame, predictors: Sequence[str], bins: int = SE
     )
 
 
+def predictor_drift(frame: DataFrame, predictors: Sequence[str], thresholds: Sequence[int],
+                    bins: int = SETTINGS.density_bins) -> DataFrame:
+    """Each predictor's histogram and mean on development and hold-out titles, per threshold.
+
+    Both splits share equal-width bins between the predictor's minimum and maximum; a constant
+    predictor has all titles in bin 1.  Every bin has a row.
+    """
+    of = ["roi_threshold", "predictor"]
+    values = frame.unpivot(["roi_threshold", "split"], list(predictors), "predictor", "_value")
+    ranges = values.groupBy(*of).agg(F.min("_value").alias("_lo"), F.max("_value").alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    # The addend lifts a value that misses an edge only by rounding.
+    raw = F.floor(F.lit(float(bins)) * (F.col("_value") - F.col("_lo")) / width + F.lit(1e-9)) + F.lit(1)
+    place = F.when(width < F.lit(1e-9), F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
+    cells = (
+        values.join(F.broadcast(ranges), of)  # a row per threshold and predictor
+        .groupBy(*of, "split", place.alias("bin")).agg(F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_sum"))
+    )
+    grid = frame.sparkSession.createDataFrame(
+        [(int(t), p, split, b) for t in thresholds for p in predictors
+         for split in ("development", "holdout") for b in range(1, bins + 1)],
+        "roi_threshold int, predictor string, split string, bin int")
+    whole = Window.partitionBy(*of, "split")
+    split_n = F.coalesce(F.sum("_n").over(whole), F.lit(0))
+    return grid.join(F.broadcast(cells), [*of, "split", "bin"], "left").select(
+        *of, "split", "bin", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n"), split_n.cast("bigint").alias("split_n"),
+        F.try_divide(F.sum("_sum").over(whole), split_n).alias("split_mean"))
+
+
 def approx_distinct_people(credits: DataFrame, clean_base: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact credits and estimated distinct people per (year, role) on clean titles.
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from trackrecord.config import SETTINGS
 from trackrecord.functions import chi2_upper_tail
 from trackrecord.operators import modelling as M
-from trackrecord.operators.profiling import CHECK_SCHEMA
+from trackrecord.operators.profiling import CHECK_SCHEMA, predictor_drift
+from trackrecord.plans.build import Build
 from trackrecord.plans.models import FRAME_COLUMNS, ModelLab
 
 
@@ -234,6 +235,31 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def holdout_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far hold-out titles have moved from development titles, predictor by predictor."""
+    lab = ModelLab(spark, base_dir)
+    return predictor_drift(lab.frame(), SETTINGS.predictors, lab.thresholds)
+
+
+def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Success and pooled return of hold-out titles in ten bands of predicted probability."""
+    lab = ModelLab(spark, base_dir)
+    money = lab.build.movies_clean().select("roi_threshold", "imdb_title_id", "worldwide_gross_income", "budget")
+    scored = lab.scored_logistic("holdout", "full", "development").join(money, ["roi_threshold", "imdb_title_id"])
+    return M.score_bands(scored, lab.thresholds)
+
+
+def rolling_backtest(spark: SparkSession, base_dir: str, threshold: int = SETTINGS.default_threshold) -> DataFrame:
+    """Each year's titles scored by a logistic model fitted on all earlier years.
+
+    Genre and company weights use earlier years only.  Years whose past holds one label alone
+    have no row.
+    """
+    build = Build(spark, base_dir, [threshold], year_grain=True)
+    frame = build.store.write("backtest_frame", M.model_frame(build.features()), tag=build.tag)
+    return M.rolling_backtest(frame, SETTINGS.predictors)
+
+
 def feature_checks(spark: SparkSession, base_dir: str, fail: bool = True) -> DataFrame:
     """Validation over the staged sweep; raises ``FeatureCheckError`` when a check fails."""
     lab = ModelLab(spark, base_dir)

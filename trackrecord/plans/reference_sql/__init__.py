@@ -36,6 +36,9 @@ BUILDS_ON: dict[str, tuple[str, ...]] = {
     "feature_table": ("clean_titles", "pivot_role_weights", "genre_weight", "company_weight"),
     "artist_profitability": ("normalize_credits", "clean_titles"),
     "role_year_roi": ("normalize_credits", "clean_titles", "artist_profitability"),
+    "audience_record": ("career_history", "feature_table"),
+    "repeat_collaborations": ("career_history", "clean_titles"),
+    "company_spellings": (),
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackrecord.config import SETTINGS
-from trackrecord.operators import groups, profiling, reports
+from trackrecord.operators import groups, profiling, reports, spellings, teams
 from trackrecord.operators.modelling import model_frame as _model_frame
 from trackrecord.plans.build import Build
 from trackrecord.plans.jobs import _one
@@ -58,6 +58,24 @@ def reconcile_counts(spark: SparkSession, base_dir: str, threshold: int = T_DEFA
         reports.reconcile(b.production_co_success_rate(), clean, "production_company"))
 
 
+# ----------------------------------------------------------------------- teams
+def audience_record(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT) -> DataFrame:
+    """Each feature-table title's ratings, and how audiences rated its team's earlier films."""
+    b = Build(spark, base_dir, [threshold])
+    return teams.audience_record(b.features(), b.artist_movie_success_rate(), b.tables.ratings)
+
+
+def repeat_collaborations(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT) -> DataFrame:
+    """Pairs of people who made several clean titles together, with their joint record."""
+    b = Build(spark, base_dir, [threshold])
+    return teams.repeat_collaborations(b.artist_movie_success_rate(), b.movies_clean(), b.tables.names)
+
+
+def company_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which production company names are spellings of one company, over all raw titles."""
+    return spellings.company_spellings(FilmTables.load(spark, base_dir).movies)
+
+
 # --------------------------------------------------------------------- lookups
 def title_lookup(spark: SparkSession, base_dir: str, title: str | None = None,
                  threshold: int = T_DEFAULT) -> DataFrame:
