@@ -1,7 +1,7 @@
 """Toxic spans and document scores from a linear-chain conditional random field (CRF).
 
-Only documents are labelled, so token labels come from the smallest set of words and word
-beginnings that tells toxic training documents from clean ones. The CRF learns a
+Only documents are labelled, so token labels come from a small set of words and word beginnings
+that are far more common in toxic training documents than in clean ones. The CRF learns a
 weight for each such feature and for staying in or leaving a span. Forward-backward marginals
 of every word then add up to a document's score.
 """
@@ -24,6 +24,8 @@ SAMPLE_CHARS = 20_000
 #: Words in a training sequence.
 SEQUENCE = 48
 REJECT_AT = 0.7
+#: Shorter texts count as this many words when the share of toxic words is taken.
+SHORT = 20
 
 FOUND = "score double, spans array<struct<start:int,end:int,p:double>>"
 #: Smallest marginal of a word that counts as offending.
@@ -105,13 +107,11 @@ class ToxicityModel:
         return np.exp(np.clip(total, -30, 30))
 
     def document_features(self, p: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Expected toxic words (on a log scale) and the highest marginal of each document."""
+        """Expected toxic words of each document and their number per hundred words, on log scales."""
         total = np.concatenate([[0], np.cumsum(np.where(p > 0.05, p, 0))])
         total = np.maximum(total[offsets[1:]] - total[offsets[:-1]], 0)
-        filled, most = np.diff(offsets) > 0, np.zeros(len(offsets) - 1)
-        if filled.any():
-            most[filled] = np.maximum.reduceat(p, offsets[:-1][filled])
-        return np.stack([np.ones(len(most)), np.log1p(total), most], axis=1)
+        share = total / np.maximum(np.diff(offsets), SHORT)
+        return np.stack([np.ones(len(total)), np.log1p(total), np.log1p(100 * share)], axis=1)
 
     def tag(self, column: pa.Array) -> pa.Array:
         """Score and offending spans (byte offsets in the UTF-8 text) of each text."""
@@ -134,41 +134,56 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(spans, kind)], ["score", "spans"])
 
 
-def offending_features(rows: list[np.ndarray], toxic: np.ndarray, cover: int = 3) -> np.ndarray:
-    """A few features that cover the toxic documents ``cover`` times and hardly any clean one.
+def offending_features(rows: list[np.ndarray], toxic: np.ndarray, cover: int = 3, least: int = 3, times_as_common: int = 5) -> np.ndarray:
+    """A few features that explain the toxic documents and are much rarer in clean ones.
 
-    ``rows`` has each document's features. The feature that is in most toxic documents not yet
-    covered, less ten times its clean ones, is taken again and again while it gains three or more.
+    ``rows`` has each document's words x features. A feature gains the toxic documents that it is in, but no
+    more than its occurrences there beyond ``times_as_common`` times those that its rate in clean text would give.
+    The feature that gains most is taken again and again while it gains ``least``. The words that have it are then
+    explained, and documents with ``cover`` features are done.
     """
-    bad = [np.unique(row) for row, is_toxic in zip(rows, toxic.tolist(), strict=True) if is_toxic]
-    values, count = np.unique(np.concatenate(bad), return_counts=True)
-    values = values[count >= 3]
-    clean = np.zeros(len(values), int)
+    bad, good = ([row for row, is_toxic in zip(rows, toxic.tolist(), strict=True) if is_toxic == kind] for kind in (True, False))
+    values, count = np.unique(np.concatenate([np.unique(row) for row in bad]), return_counts=True)
+    values = values[count >= least]
     if not len(values):
         return values
 
-    def within(row: np.ndarray) -> np.ndarray:
+    def known(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``values`` of the row's features, and the word that has each."""
         place = np.minimum(np.searchsorted(values, row), len(values) - 1)
-        return np.unique(place[values[place] == row])
-
-    for row, is_toxic in zip(rows, toxic.tolist(), strict=True):
-        if not is_toxic:
-            clean[within(row)] += 1
-    places = [within(row) for row in bad]
-    index = np.concatenate(places)
-    row = np.repeat(np.arange(len(places)), [len(p) for p in places])
-    total = np.bincount(index, minlength=len(values)) - 10 * clean
-    index, row, found = index[total[index] >= 3], row[total[index] >= 3], []
-    times = np.zeros(len(places), int)
+        same = values[place] == row
+        return place[same], np.nonzero(same)[0]
+
+    def occurrences(texts: list[np.ndarray]) -> np.ndarray:
+        total = np.zeros(len(values))
+        for row in texts:
+            total += np.bincount(known(row)[0], minlength=len(values))
+        return total
+
+    expected = occurrences(good) * times_as_common * sum(map(len, bad)) / max(1, sum(map(len, good)))
+    common = occurrences(bad) - expected >= least
+    values, expected = values[common], expected[common]
+    if not len(values):
+        return values
+    places, words = zip(*map(known, bad), strict=True)
+    begins = np.cumsum([0, *map(len, bad)])
+    index, word = np.concatenate(places), np.concatenate([w + begin for w, begin in zip(words, begins, strict=False)])
+    order = np.lexsort((word, index))
+    index, word = index[order], word[order]
+    doc, times, found = np.searchsorted(begins, word, "right") - 1, np.zeros(len(bad), int), []
     while len(index):
-        gain = np.bincount(index) - 10 * clean[: index.max() + 1]
+        new = np.ones(len(index), bool)
+        new[1:] = (index[1:] != index[:-1]) | (doc[1:] != doc[:-1])
+        gain = np.minimum(np.bincount(index[new], minlength=len(values)), np.bincount(index, minlength=len(values)) - expected)
         best = int(np.argmax(gain))
-        if gain[best] < 3:
+        if gain[best] < least:
             break
         found.append(best)
-        times[row[index == best]] += 1
-        left = (index != best) & (times[row] < cover)
-        index, row = index[left], row[left]
+        explained = np.zeros(begins[-1], bool)
+        explained[word[index == best]] = True
+        times[np.unique(doc[index == best])] += 1
+        left = ~explained[word] & (times[doc] < cover) & (gain[index] >= least)
+        index, word, doc = index[left], word[left], doc[left]
     return values[found]
 
 
@@ -215,7 +230,7 @@ def fit_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     parts = [(words.offsets, token_features(words)) for words in map(find_words, text_blocks(texts))]
     rows = [x[a:b] for offsets, x in parts for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     both = 0 < toxic.sum() < len(toxic)
-    features = np.sort(offending_features([r.ravel() for r in rows], toxic)) if both else np.zeros(0, np.uint64)
+    features = np.sort(offending_features(rows, toxic)) if both else np.zeros(0, np.uint64)
     near = np.zeros(1 << 20, bool)
     near[features & np.uint64(len(near) - 1)] = True
     rate = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
