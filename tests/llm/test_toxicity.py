@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from trackrecord.llm import toxicity
 
@@ -50,3 +51,25 @@ def test_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.count() == sum(not r.predicted for r in got)
     assert toxicity.toxicity(docs, labels.limit(0)).where("predicted = 1").count() == 0
     assert toxicity.toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_toxic_words_of_short_documents_are_learned():
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in "kmnprst" for b in ("at", "elo", "inu", "ora")]
+    some = lambda least, most: [rng.choice(words) for _ in range(rng.randrange(least, most))]
+    texts = [" ".join(some(60, 120)) for _ in range(150)]
+    texts += [" ".join([*some(0, 20), "blarg", *some(0, 20)]) for _ in range(60)]  # a made-up insult
+    model = toxicity.fit_model(pa.array([*texts, ""]), np.array([False] * 150 + [True] * 60 + [False]))
+    found = model.tag(pa.array(["ora kat blarg melo", "ora kat melo", " ".join(some(90, 91))])).to_pylist()
+    assert [row["score"] >= toxicity.REJECT_AT for row in found] == [True, False, False]
+    assert [[(s["start"], s["end"]) for s in row["spans"]] for row in found] == [[(8, 13)], [], []]
+
+
+def test_padding_does_not_change_the_chain():
+    rng = np.random.default_rng(2)
+    features, labels = rng.integers(0, 4, (30, 9, 2)), rng.random((30, 9)) < 0.3
+    lengths = np.full(30, 9)
+    want = toxicity.fit_chain(features, labels, lengths, 3)
+    got = toxicity.fit_chain(np.pad(features, ((0, 0), (0, 5), (0, 0)), constant_values=3), np.pad(labels, ((0, 0), (0, 5))), lengths, 3)
+    for a, b in zip(got, want, strict=True):
+        np.testing.assert_allclose(a, b, rtol=1e-6)

@@ -21,7 +21,7 @@ from trackrecord.llm.words import Words, find_words, text_blocks
 TOXIC_SAMPLE = 2000
 CLEAN_SAMPLE = 3000
 SAMPLE_CHARS = 20_000
-#: Words in a training sequence.
+#: Words in a training sequence; shorter texts are padded.
 SEQUENCE = 48
 REJECT_AT = 0.7
 #: Shorter texts count as this many words when the share of toxic words is taken.
@@ -187,18 +187,21 @@ def offending_features(rows: list[np.ndarray], toxic: np.ndarray, cover: int = 3
     return values[found]
 
 
-def fit_chain(features: np.ndarray, labels: np.ndarray, size: int, steps: int = 150) -> tuple[np.ndarray, float, float, np.ndarray]:
+def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, size: int, steps: int = 150) -> tuple[np.ndarray, float, float, np.ndarray]:
     """Weights, bias, first odds and potentials that make ``labels`` likely, by gradient ascent.
 
-    ``features`` has ``size`` where a word lacks one; sequences x words x features. The gradient of
+    ``features`` has ``size`` where a word lacks one; sequences x words x features. Only the first
+    ``lengths`` words of each sequence count; the rest is padding. The gradient of
     each parameter is its count in the labels less its expected count under the marginals.
     """
     n, length, _ = features.shape
+    real = np.arange(length) < lengths[:, None]
     theta = np.zeros(size + 1 + 1 + 1 + 4)
     theta[size + 1] = -3.0
     moment, square = np.zeros_like(theta), np.zeros_like(theta)
     y = labels.astype(float)
-    pairs = np.stack([(1 - y[:, :-1]) * (1 - y[:, 1:]), (1 - y[:, :-1]) * y[:, 1:], y[:, :-1] * (1 - y[:, 1:]), y[:, :-1] * y[:, 1:]]).sum((1, 2))
+    pairs = np.stack([(1 - y[:, :-1]) * (1 - y[:, 1:]), (1 - y[:, :-1]) * y[:, 1:], y[:, :-1] * (1 - y[:, 1:]), y[:, :-1] * y[:, 1:]])
+    pairs = (pairs * real[:, 1:]).sum((1, 2))
     for step in range(1, steps + 1):
         emit = np.exp(np.clip(theta[:size + 1][features].sum(2) + theta[size + 1], -30, 30))
         t = np.exp(theta[-4:]).reshape(2, 2)
@@ -211,12 +214,12 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, size: int, steps: int =
             alpha[k] = now
         for k in range(length - 2, -1, -1):
             back = (own[:, k + 1] * beta[k + 1]) @ t.T
-            beta[k] = back / back.sum(1, keepdims=True)
+            beta[k] = np.where(real[:, k + 1, None], back / back.sum(1, keepdims=True), 1.0)
         p = alpha * beta
         p = (p / p.sum(2, keepdims=True))[:, :, 1].T
         joint = alpha[:-1, :, :, None] * t * (own[:, 1:] * beta[1:].transpose(1, 0, 2)).transpose(1, 0, 2)[:, :, None, :]
-        joint = (joint / joint.sum((2, 3), keepdims=True)).sum((0, 1)).reshape(4)
-        off = y - p
+        joint = (joint / joint.sum((2, 3), keepdims=True) * real.T[1:, :, None, None]).sum((0, 1)).reshape(4)
+        off = (y - p) * real
         slope = np.concatenate([np.bincount(features.ravel(), np.repeat(off.ravel(), features.shape[2]), size + 1), [off.sum(), off[:, 0].sum()], pairs - joint])
         slope -= 0.5 * theta
         slope[size] = 0
@@ -238,18 +241,18 @@ def fit_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     if not len(features):
         return model
     size = len(features)
-    coded, labels = [], []
+    coded, labels, lengths = [], [], []
     for row, bad in zip(rows, toxic.tolist(), strict=True):
         place = np.minimum(np.searchsorted(features, row), size - 1)
         place = np.where(features[place] == row, place, size)
         hit = (place < size).any(1) & bad
         start = max(0, int(np.argmax(hit)) - SEQUENCE // 2) if hit.any() else 0
-        if len(row) >= SEQUENCE:
-            start = min(start, len(row) - SEQUENCE)
-            coded.append(place[start : start + SEQUENCE])
-            labels.append(hit[start : start + SEQUENCE])
-    if coded:
-        model.weights, model.bias, model.first, model.stay = fit_chain(np.stack(coded), np.stack(labels), size)
+        start = max(0, min(start, len(row) - SEQUENCE))
+        lengths.append(min(len(row), SEQUENCE))
+        padding = SEQUENCE - lengths[-1]
+        coded.append(np.pad(place[start : start + SEQUENCE], ((0, padding), (0, 0)), constant_values=size))
+        labels.append(np.pad(hit[start : start + SEQUENCE], (0, padding)))
+    model.weights, model.bias, model.first, model.stay = fit_chain(np.stack(coded), np.stack(labels), np.array(lengths), size)
     x = np.concatenate([model.document_features(marginals(model.word_odds(f), offsets, model.first, model.stay), offsets) for offsets, f in parts])
     for _ in range(30):  # Newton steps of a logistic regression with a small ridge
         p = 1 / (1 + np.exp(-np.clip(x @ model.score, -30, 30)))
