@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from trackrecord.llm.licenses import license_labels
+from trackrecord.llm.licenses import NAMES, PHRASES, license_labels
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -36,4 +36,26 @@ def test_base_places_equal_brute_force(spark):
 def test_longer_phrases_with_a_word_put_in_or_left_out(spark):
     texts = ["redistributions of the source code must retain", "permission is hereby granted free charge", "source code must not", "licensed under the apache license version"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert [r.labels for r in license_labels(docs).orderBy("doc_id").collect()] == ["bsd", "", "", "apache"]
+    assert [r.labels for r in license_labels(docs).orderBy("doc_id").collect()] == ["bsd", "mit", "", "apache"]
+
+
+def test_any_one_word_put_in_or_left_out(spark):
+    cases = []
+    for phrase, (label, literal_only) in PHRASES.items():
+        words = phrase.split()
+        if literal_only:
+            continue
+        cases += [(" ".join([*words[:k], "x", *words[k:]]), label, 1.0) for k in range(1, len(words))]
+        if len(words) > 3:
+            cases += [(" ".join(words[:k] + words[k + 1 :]), label, 1 - 1 / len(words)) for k in range(len(words)) if words[k] not in NAMES]
+    docs = spark.createDataFrame([(k, f"see {text} here") for k, (text, *_) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r for r in license_labels(docs).collect()}
+    for k, (text, label, score) in enumerate(cases):
+        assert label in got[k].labels.split(","), text
+        assert got[k].score == 1 or abs(got[k].score - score) < 1e-9, text
+
+
+def test_a_license_is_not_taken_for_another(spark):
+    texts = ["GNU General Public License", "licensed under the license version 2", "the general public license", "a public license", "GNU Lesser Public License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in license_labels(docs).orderBy("doc_id").collect()] == ["gpl", "", "", "", "lgpl"]

@@ -1,10 +1,11 @@
 """License phrases in documents, found by diagonal voting of word pairs.
 
-Every pair of neighbouring words is hashed and joined to the positions of the same pair in
-a small set of phrases. A match at word ``p`` of a document and word ``q`` of a phrase votes for
-the diagonal ``p - q``, where the phrase would begin. All votes on one diagonal are a literal
-quotation; neighbouring diagonals are merged, so a phrase with a word put in or left out
-is still found. Only DataFrame functions are used.
+Every pair of neighbouring words is joined to the positions of the same pair in a small set of
+phrases. A match at word ``p`` of a document and word ``q`` of a phrase votes for the diagonal
+``p - q``, where the phrase would begin. All votes on one diagonal are a literal quotation.
+Pairs also match over one word put in or left out, and neighbouring diagonals are merged, so such
+a phrase is still found. A word that tells licenses apart cannot be left out, nor can any
+of a phrase of three words. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ PHRASES = {
     "redistributions of source code must retain": ("bsd", False),
     "licensed under the apache license version": ("apache", False),
 }
-#: Share of a phrase's word pairs that a span must have, and how far apart merged diagonals may be.
+#: Words without which a phrase would name another license or none.
+NAMES = frozenset({"lesser", "affero", "mozilla", "commons", "apache"})
+#: Share of a phrase's words that a span must have, and how far apart merged diagonals may be.
 LEAST_SHARE = 0.75
 NEIGHBOURS = 2
 
@@ -42,10 +45,18 @@ def words_of(text: Column | str) -> Column:
 
 
 def phrase_pairs(docs: DataFrame, phrases: dict[str, tuple[str, bool]]) -> DataFrame:
-    """``key, pair, phrase, at``: where each word pair stands in each phrase."""
-    rows = [(f"{a} {b}", a, b, k, at) for k, phrase in enumerate(phrases) for at, (a, b) in enumerate(zip(phrase.split(), phrase.split()[1:], strict=False))]
-    pairs = docs.sparkSession.createDataFrame(rows, "pair string, a string, b string, phrase int, at int")
-    return pairs.select(F.xxhash64("a", "b").alias("key"), "pair", "phrase", "at")
+    """``pair, apart, phrase, at, literal, covers``: where each word pair stands in each phrase.
+
+    ``apart`` is the distance of the two words in a document: 2 if a word was put in. ``literal`` has the
+    pair's bit if nothing was put in or left out, and ``covers`` the bits of both words.
+    """
+    rows = []
+    for k, (phrase, (_, literal_only)) in enumerate(phrases.items()):
+        words = phrase.split()
+        for apart, step in [(1, 1)] if literal_only else [(1, 1), (2, 1), (1, 2)]:
+            for at, (a, b) in enumerate(zip(words, words[step:], strict=False)):
+                rows.append((f"{a} {b}", apart, k, at, (apart == step) << at, 1 << at | 1 << (at + step)))
+    return docs.sparkSession.createDataFrame(rows, "pair string, apart int, phrase int, at int, literal long, covers long")
 
 
 def license_spans(docs: DataFrame, phrases: dict[str, tuple[str, bool]] = PHRASES) -> DataFrame:
@@ -54,29 +65,34 @@ def license_spans(docs: DataFrame, phrases: dict[str, tuple[str, bool]] = PHRASE
     A document without any has one row with null ``phrase``. Rows that share an id are taken as
     copies of one document. ``phrase`` is a position in ``phrases``.
     """
-    following = F.get(F.col("words"), F.col("pos") + 1)
-    pairs = docs.select("doc_id", words_of("text").alias("words")).select("doc_id", "words", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
+    known = sorted({word for phrase in phrases for word in phrase.split()})
+    pair = lambda apart: F.struct(F.lit(apart).alias("apart"), F.concat_ws(" ", "word", F.get("words", F.col("pos") + apart)).alias("pair"))
+    pairs = (
+        docs.select("doc_id", words_of("text").alias("words")).select("doc_id", "words", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
+        .where(F.col("word").isin(known) | F.coalesce(F.col("pos") == 0, F.lit(True)))
+        .select("doc_id", "n_words", "pos", F.explode(F.array(pair(1), pair(2))).alias("p")).select("doc_id", "n_words", "pos", "p.*")
+    )
     votes = (
-        pairs.withColumn("next", following).withColumn("key", F.xxhash64("word", "next"))
-        .join(F.broadcast(phrase_pairs(docs, phrases)), "key", "left")
-        .withColumn("same", F.coalesce(F.concat_ws(" ", "word", "next") == F.col("pair"), F.lit(False)))
-        .where(F.col("same") | F.coalesce(F.col("pos") == 0, F.lit(True)))
-        .select("doc_id", "n_words", F.when(F.col("same"), F.col("phrase")).alias("phrase"), F.when(F.col("same"), F.col("pos") - F.col("at")).alias("diagonal"), "at")
+        pairs.join(F.broadcast(phrase_pairs(docs, phrases)), ["pair", "apart"], "left")
+        .where(F.col("phrase").isNotNull() | F.coalesce(F.col("pos") == 0, F.lit(True)))
+        .select("doc_id", "n_words", "phrase", (F.col("pos") - F.col("at")).alias("diagonal"), "literal", "covers")
         .repartition("doc_id")
     )
-    lines = votes.groupBy("doc_id", "phrase", "diagonal").agg(F.max("n_words").alias("n_words"), F.bit_or(F.expr("shiftleft(1L, at)")).alias("at"))
-    needed = F.element_at(F.array(*(F.lit(len(phrase.split()) - 1) for phrase in phrases)), F.col("phrase") + 1)
-    literal_only = F.element_at(F.array(*(F.lit(only) for _, only in phrases.values())), F.col("phrase") + 1)
-    full = F.bit_count("at") == needed
+    lines = votes.groupBy("doc_id", "phrase", "diagonal").agg(F.max("n_words").alias("n_words"), F.bit_or("literal").alias("literal"), F.bit_or("covers").alias("covers"))
+    of_phrase = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("phrase") + 1)
+    size = of_phrase([len(phrase.split()) for phrase in phrases])
+    names = of_phrase([sum(1 << k for k, word in enumerate(phrase.split()) if word in NAMES) for phrase in phrases])
+    literal_only = of_phrase([only for _, only in phrases.values()])
     by_phrase = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
     apart = F.col("literal") | F.lag("literal").over(by_phrase) | (F.col("diagonal") - F.lag("diagonal").over(by_phrase) > NEIGHBOURS)
+    enough = (F.bit_count("covers") >= LEAST_SHARE * size) & (F.col("covers").bitwiseAND(names) == names)
     return (
-        lines.withColumn("literal", full).withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
+        lines.withColumn("literal", F.bit_count("literal") == size - 1).withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("begins").over(by_phrase))
         .groupBy("doc_id", "phrase", "span")
-        .agg(F.max("n_words").cast("long").alias("n_words"), F.min("diagonal").cast("long").alias("start"), F.bit_or("at").alias("at"), F.max("literal").alias("literal"))
-        .withColumn("share", F.bit_count("at") / needed)
-        .withColumn("found", F.coalesce(F.when(literal_only, F.col("literal")).otherwise(F.col("share") >= LEAST_SHARE), F.lit(False)))
+        .agg(F.max("n_words").cast("long").alias("n_words"), F.min("diagonal").cast("long").alias("start"), F.bit_or("covers").alias("covers"), F.max("literal").alias("literal"))
+        .withColumn("share", F.bit_count("covers") / size)
+        .withColumn("found", F.coalesce(F.when(literal_only, F.col("literal")).otherwise(enough), F.lit(False)))
         .select("doc_id", "n_words", *(F.when(F.col("found"), F.col(c)).alias(c) for c in ("phrase", "start", "share", "literal")))
     )
 
@@ -85,7 +101,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score``.
 
     Base columns count literal places of the first four phrases. ``labels`` adds those of the longer
-    phrases, and ``score`` is the largest share of a phrase's word pairs found. A null text has no words.
+    phrases, and ``score`` is the largest share of a phrase's words found. A null text has no words.
     """
     label = F.element_at(F.array(*(F.lit(name) for name, _ in PHRASES.values())), F.col("phrase") + 1)
     base = F.element_at(F.array(*(F.lit(only) for _, only in PHRASES.values())), F.col("phrase") + 1)
