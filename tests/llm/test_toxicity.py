@@ -69,7 +69,23 @@ def test_padding_does_not_change_the_chain():
     rng = np.random.default_rng(2)
     features, labels = rng.integers(0, 4, (30, 9, 2)), rng.random((30, 9)) < 0.3
     lengths = np.full(30, 9)
-    want = toxicity.fit_chain(features, labels, lengths, 3)
-    got = toxicity.fit_chain(np.pad(features, ((0, 0), (0, 5), (0, 0)), constant_values=3), np.pad(labels, ((0, 0), (0, 5))), lengths, 3)
+    want = toxicity.fit_chain(features, labels, lengths, np.ones(30), 3)
+    got = toxicity.fit_chain(np.pad(features, ((0, 0), (0, 5), (0, 0)), constant_values=3), np.pad(labels, ((0, 0), (0, 5))), lengths, np.ones(30), 3)
     for a, b in zip(got, want, strict=True):
         np.testing.assert_allclose(a, b, rtol=1e-6)
+
+
+def test_a_capped_class_does_not_raise_the_scores(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CLEAN_SAMPLE", 400)
+    rng = random.Random(7)
+    words = [f"{a}{b}" for a in "kmnprst" for b in ("at", "elo", "inu", "ora")]
+    rows = []
+    for k in range(3300):  # half of the documents with the made-up insult are toxic
+        text = rng.choices(words, k=30)
+        if k < 600:
+            text[rng.randrange(30)] = "blarg"
+        rows.append((k, " ".join(text), int(k < 300)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    scores = model.tag(pa.array([rows[k][1] for k in range(600)])).field("score").to_numpy()
+    assert 0.3 < scores.mean() < toxicity.REJECT_AT

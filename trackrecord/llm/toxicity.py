@@ -187,21 +187,22 @@ def offending_features(rows: list[np.ndarray], toxic: np.ndarray, cover: int = 3
     return values[found]
 
 
-def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, size: int, steps: int = 150) -> tuple[np.ndarray, float, float, np.ndarray]:
+def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, weights: np.ndarray, size: int, steps: int = 150) -> tuple[np.ndarray, float, float, np.ndarray]:
     """Weights, bias, first odds and potentials that make ``labels`` likely, by gradient ascent.
 
     ``features`` has ``size`` where a word lacks one; sequences x words x features. Only the first
-    ``lengths`` words of each sequence count; the rest is padding. The gradient of
+    ``lengths`` words of each sequence count, each as ``weights`` of its sequence; the rest is padding. The gradient of
     each parameter is its count in the labels less its expected count under the marginals.
     """
     n, length, _ = features.shape
     real = np.arange(length) < lengths[:, None]
+    counts = real * weights[:, None]
     theta = np.zeros(size + 1 + 1 + 1 + 4)
     theta[size + 1] = -3.0
     moment, square = np.zeros_like(theta), np.zeros_like(theta)
     y = labels.astype(float)
     pairs = np.stack([(1 - y[:, :-1]) * (1 - y[:, 1:]), (1 - y[:, :-1]) * y[:, 1:], y[:, :-1] * (1 - y[:, 1:]), y[:, :-1] * y[:, 1:]])
-    pairs = (pairs * real[:, 1:]).sum((1, 2))
+    pairs = (pairs * counts[:, 1:]).sum((1, 2))
     for step in range(1, steps + 1):
         emit = np.exp(np.clip(theta[:size + 1][features].sum(2) + theta[size + 1], -30, 30))
         t = np.exp(theta[-4:]).reshape(2, 2)
@@ -218,8 +219,8 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, siz
         p = alpha * beta
         p = (p / p.sum(2, keepdims=True))[:, :, 1].T
         joint = alpha[:-1, :, :, None] * t * (own[:, 1:] * beta[1:].transpose(1, 0, 2)).transpose(1, 0, 2)[:, :, None, :]
-        joint = (joint / joint.sum((2, 3), keepdims=True) * real.T[1:, :, None, None]).sum((0, 1)).reshape(4)
-        off = (y - p) * real
+        joint = (joint / joint.sum((2, 3), keepdims=True) * counts.T[1:, :, None, None]).sum((0, 1)).reshape(4)
+        off = (y - p) * counts
         slope = np.concatenate([np.bincount(features.ravel(), np.repeat(off.ravel(), features.shape[2]), size + 1), [off.sum(), off[:, 0].sum()], pairs - joint])
         slope -= 0.5 * theta
         slope[size] = 0
@@ -228,15 +229,19 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, siz
     return theta[:size], theta[size + 1], float(np.exp(theta[size + 2])), np.exp(theta[-4:]).reshape(2, 2)
 
 
-def fit_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Fit the chain and the document score to labelled texts. Without both classes every score is the same."""
+def fit_model(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray | None = None) -> ToxicityModel:
+    """Fit the chain and the document score to labelled texts, each counted as its weight (1 by default).
+
+    Without both classes every score is the same.
+    """
+    weights = np.ones(len(toxic)) if weights is None else weights
     parts = [(words.offsets, token_features(words)) for words in map(find_words, text_blocks(texts))]
     rows = [x[a:b] for offsets, x in parts for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     both = 0 < toxic.sum() < len(toxic)
     features = np.sort(offending_features(rows, toxic)) if both else np.zeros(0, np.uint64)
     near = np.zeros(1 << 20, bool)
     near[features & np.uint64(len(near) - 1)] = True
-    rate = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
+    rate = np.log((weights[toxic].sum() + 0.5) / (weights[~toxic].sum() + 0.5))
     model = ToxicityModel(features, np.zeros(len(features)), -20.0, 1.0, np.ones((2, 2)), np.array([rate, 0.0, 0.0]), near)
     if not len(features):
         return model
@@ -252,11 +257,15 @@ def fit_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         padding = SEQUENCE - lengths[-1]
         coded.append(np.pad(place[start : start + SEQUENCE], ((0, padding), (0, 0)), constant_values=size))
         labels.append(np.pad(hit[start : start + SEQUENCE], (0, padding)))
-    model.weights, model.bias, model.first, model.stay = fit_chain(np.stack(coded), np.stack(labels), np.array(lengths), size)
+    model.weights, model.bias, model.first, model.stay = fit_chain(np.stack(coded), np.stack(labels), np.array(lengths), weights, size)
     x = np.concatenate([model.document_features(marginals(model.word_odds(f), offsets, model.first, model.stay), offsets) for offsets, f in parts])
-    for _ in range(30):  # Newton steps of a logistic regression with a small ridge
+    loss = lambda score: weights @ (np.logaddexp(0, x @ score) - toxic * (x @ score)) + 0.05 * score @ score
+    for _ in range(30):  # Newton steps of a logistic regression with a small ridge, halved where they overshoot
         p = 1 / (1 + np.exp(-np.clip(x @ model.score, -30, 30)))
-        model.score = model.score + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(3), x.T @ (toxic - p) - 0.1 * model.score)
+        step = np.linalg.solve((x.T * (weights * p * (1 - p))) @ x + 0.1 * np.eye(3), x.T @ (weights * (toxic - p)) - 0.1 * model.score)
+        while loss(model.score + step) > loss(model.score) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        model.score = model.score + step
     return model
 
 
@@ -269,15 +278,19 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on labelled documents (``doc_id, toxic``) that are not held out.
 
     The sample has at most ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` clean documents, picked by a hash of
-    their id, without texts longer than ``SAMPLE_CHARS``; equal texts count once.
+    their id, without texts longer than ``SAMPLE_CHARS``; equal texts count once. Each class is weighted by
+    how many labelled documents one of its sample stands for, so scores follow the ratio of all labels.
     """
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    count = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     by_hash = lambda toxic, most: known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     chosen = by_hash(True, TOXIC_SAMPLE).unionByName(by_hash(False, CLEAN_SAMPLE))
     short = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
     sample = short.join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow().combine_chunks()
     table = sample.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
-    return fit_model(table["text"].combine_chunks(), np.array(table["toxic_max"].to_pylist(), bool))
+    toxic = np.array(table["toxic_max"].to_pylist(), bool)
+    weights = np.where(toxic, max(1, count.get(True, 0) / TOXIC_SAMPLE), max(1, count.get(False, 0) / CLEAN_SAMPLE))
+    return fit_model(table["text"].combine_chunks(), toxic, weights * len(toxic) / max(1, weights.sum()))
 
 
 def tag_column(docs: DataFrame, model: ToxicityModel, text_column: str = "text"):
