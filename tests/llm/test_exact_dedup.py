@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import string
 
-from trackrecord.llm.exact_dedup import CuckooIndex, exact_groups, text_digests, update_index
+from trackrecord.llm.exact_dedup import CuckooIndex, exact_groups, last_of_each, text_digests, update_index
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -46,3 +46,9 @@ def test_deleted_text_is_no_longer_live(spark):
     gone = text_digests(docs.where("doc_id = 1")).select("digest")
     left = update_index(later, 2, index, gone).collect()
     assert [(r.keep_id, r.group_size) for r in left] == [(9, 2)]
+
+
+def test_repeated_ids_lose_no_text_and_leave_no_copy(spark):
+    rows = [(1, "a"), (1, "b"), (2, "A"), (3, "twice"), (3, "twice"), (None, "no id"), (None, "no id"), (None, "b")]
+    left = last_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in left) == [(0, "no id"), (1, "b"), (2, "A"), (3, "twice")]

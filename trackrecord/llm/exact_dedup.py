@@ -6,7 +6,7 @@ import string
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.llm.shared import join_groups, map_batches, stage, task_count
@@ -105,10 +105,15 @@ class CuckooIndex:
         return (entry for bucket in self.entries for entry in bucket)
 
 
-def text_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id`` and ``digest``: hexadecimal SHA-256 of each text with A-Z lower-cased; null is empty."""
+def text_digest(text_column: str) -> Column:
+    """Hexadecimal SHA-256 of the text with A-Z lower-cased; null is empty."""
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return docs.select(F.col(id_column).alias("id"), F.sha2(text.cast("binary"), 256).alias("digest"))
+    return F.sha2(text.cast("binary"), 256)
+
+
+def text_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id`` and ``digest`` of each text."""
+    return docs.select(F.col(id_column).alias("id"), text_digest(text_column).alias("digest"))
 
 
 def _combine(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -168,6 +173,11 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def last_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, that with the largest id."""
-    others = exact_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_other"))
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    """``docs`` with one row of each group of equal texts, one with the largest id.
+
+    Different texts that share an id are separate documents.
+    """
+    number = lambda name: F.coalesce(F.col(name), F.lit(-(2**63)))
+    others = exact_groups(docs).where(number("doc_id") != F.col("keep_id")).select(number("doc_id").alias("_dedup_id"), F.col("text_sha256").alias("_dedup_digest"))
+    keyed = docs.withColumns({"_dedup_id": number("doc_id"), "_dedup_digest": text_digest("text")}).dropDuplicates(["_dedup_id", "_dedup_digest"])
+    return keyed.join(others, ["_dedup_id", "_dedup_digest"], "left_anti").drop("_dedup_id", "_dedup_digest")
