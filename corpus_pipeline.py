@@ -29,8 +29,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokens of what is left in training sequences."""
-    return packing.pack(packing.token_pieces(docs))
+    """Place the tokens of what is left in training sequences; each piece comes with its token ids."""
+    return packing.pack(packing.token_pieces(docs, with_ids=True))
 
 
 STAGES = [

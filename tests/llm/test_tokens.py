@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from trackrecord.llm import packing, token_counts
 from trackrecord.llm.encode import encoder, tokenizer_file
 
@@ -60,6 +61,13 @@ def test_packing_is_a_round_trip(spark, want):
     assert packing.pack(packing.token_pieces(docs.limit(0))).count() == 0
 
 
+def test_the_pipeline_ends_with_token_ids(spark, want):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    found = {k: b"".join(r.ids for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == k) for k in range(len(TEXTS))}
+    assert found == {k: np.array([*ids, 1], "<u4").tobytes() for k, ids in enumerate(want)}
+
+
 @pytest.mark.parametrize("by", ["norm", "dot"])
 def test_every_capacity_holds(by):
     lengths = np.random.default_rng(1).integers(1, 900, 3000)

@@ -91,9 +91,10 @@ def pack(pieces: DataFrame, context: int = CONTEXT, **limits) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: gapless places in sequences of at most ``context`` ids.
 
     Pieces are dealt evenly to tasks by a hash, so every task sees the same mix of lengths
-    and none depends on a document or source. ``limits`` go to ``best_fit``.
+    and none depends on a document or source. Token ids stay if ``pieces`` has them. ``limits`` go to ``best_fit``.
     """
-    stored = stage(pieces, "pieces")
+    with_ids = "ids" in pieces.columns  # they are joined back afterwards, so no task holds those of all its pieces
+    stored = stage(pieces.withColumn("row", F.monotonically_increasing_id()) if with_ids else pieces, "pieces")
     parts = 1 + stored.count() // PIECES_PER_TASK
 
     def pack_part(table: pa.Table) -> pa.Table:
@@ -102,8 +103,9 @@ def pack(pieces: DataFrame, context: int = CONTEXT, **limits) -> DataFrame:
         first = table["part"][0].as_py() << 40
         return table.drop_columns("part").append_column("sequence_id", pa.array(first + bins)).append_column("offset", pa.array(places))
 
-    dealt = stored.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts)))
-    return dealt.groupBy("part").applyInArrow(pack_part, PIECES + ", sequence_id long, offset long")
+    dealt = stored.drop("ids").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts)))
+    packed = dealt.groupBy("part").applyInArrow(pack_part, PIECES + ", row long" * with_ids + ", sequence_id long, offset long")
+    return packed.join(stored.select("row", "ids"), "row").drop("row") if with_ids else packed
 
 
 def sequences(docs: DataFrame, packed: DataFrame, **pieces) -> DataFrame:
