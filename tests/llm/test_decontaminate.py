@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import random
 import re
+import weakref
+
+from pyspark.sql import functions as F
 
 from trackrecord.llm import decontaminate
 
@@ -56,6 +60,23 @@ def test_large_benchmark_in_several_sets(spark, monkeypatch):
     check(spark)
 
 
+def test_one_set_at_a_time(spark, monkeypatch):
+    build, made = decontaminate.window_set, []
+
+    def watched(items):
+        gc.collect()
+        assert not any(windows() for windows in made)
+        windows = build(items)
+        made.append(weakref.ref(windows))
+        return windows
+
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", 1000)
+    monkeypatch.setattr(decontaminate, "window_set", watched)
+    docs = spark.createDataFrame([(1, "ab cd")], "doc_id long, text string")
+    assert decontaminate.contamination(docs, spark.createDataFrame(make_rows()[0][:4], "item_id long, text string").withColumn("text", F.repeat("text", 20))).count() == 1
+    assert len(made) > 1
+
+
 def test_removal_keeps_clean_rows_and_their_columns(spark):
     passage = " ".join(f"w{k}" for k in range(13))
     docs = spark.createDataFrame([(1, passage, "x"), (2, "clean", "y"), (3, None, "z")], "doc_id long, text string, _found0 string")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackrecord.llm.shared import stage
 from trackrecord.llm.words import find_words, ngram_hashes, text_blocks
 
 #: Consecutive words that count as a copied passage.
 WINDOW = 13
-#: Bytes of benchmark text that one broadcast set is built from; more text takes more passes.
+#: Bytes of benchmark text that one broadcast set is built from; more text takes more passes, one set at a time.
 BENCHMARK_BYTES = 16 << 20
 
 FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>"
@@ -89,36 +93,49 @@ def scan(column: pa.Array, windows: WindowSet) -> pa.Array:
     )
 
 
-def _scanner(docs: DataFrame, windows: WindowSet):
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
-
+def _scanner(windows: Broadcast):
     @F.arrow_udf(FOUND)
     def found(text: pa.Array) -> pa.Array:
-        return scan(text, shared.value)
+        return scan(text, windows.value)
 
     return found
 
 
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> list[WindowSet]:
-    """Window sets of the whole benchmark, each from at most ``BENCHMARK_BYTES`` of text or one item."""
+def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> tuple[int, Iterator[WindowSet]]:
+    """Window sets of the whole benchmark and their number, each from about ``BENCHMARK_BYTES`` of text or one item.
+
+    A set is built when it is asked for.
+    """
     rows = benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).cast("string").alias("item"), F.coalesce(text_column, F.lit("")).alias("text"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     count = 1 + size // BENCHMARK_BYTES
     part = F.pmod(F.xxhash64("item"), F.lit(count))
-    return [window_set([tuple(row) for row in rows.where(part == k).collect()]) for k in range(count)]
+    return count, (window_set([tuple(row) for row in rows.where(part == k).collect()]) for k in range(count))
 
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, column: str, text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` with the struct ``column``: ``n_words, n_hit, items, spans`` (word ranges that are copied).
 
-    The benchmark's windows are broadcast as a hash set built from at most
-    ``BENCHMARK_BYTES`` of text. A larger benchmark is scanned for in several sets
-    and the word ranges are merged. Null texts have no words; items without an id are ignored.
+    The benchmark's windows are broadcast as a hash set built from about ``BENCHMARK_BYTES`` of text. A
+    larger benchmark takes several sets, one after another: the texts that a set hits are stored, the set
+    is freed, and at the end the word ranges of equal texts are merged and joined to ``docs``.
+    Null texts have no words; items without an id are ignored.
     """
-    found = [_scanner(docs, windows)(F.col(text_column)) for windows in _blocks(benchmark, item_column, item_text)]
-    if len(found) == 1:
-        return docs.withColumn(column, found[0])
-    return docs.withColumn(column, F.array(*found)).withColumn(column, F.arrow_udf(_merge, FOUND)(column))
+    context = docs.sparkSession.sparkContext
+    count, blocks = _blocks(benchmark, item_column, item_text)
+    if count == 1:
+        return docs.withColumn(column, _scanner(context.broadcast(next(blocks)))(F.col(text_column)))
+    digest, hits = F.sha2(F.col(text_column).cast("binary"), 256), []
+    for _ in range(count):
+        shared = context.broadcast(next(blocks))
+        found = docs.select(digest.alias("digest"), _scanner(shared)(F.col(text_column)).alias("found"))
+        hits.append(stage(found.where("found.n_hit > 0").dropDuplicates(["digest"]), "benchmark-hits"))
+        shared.destroy()
+    merged = reduce(DataFrame.unionByName, hits).groupBy("digest").agg(F.collect_list("found").alias("found"))
+    merged = merged.select(F.col("digest").alias(f"{column}_digest"), F.arrow_udf(_merge, FOUND)("found").alias(f"{column}_hit"))
+    unhit = _scanner(context.broadcast(WindowSet({}, {}, {})))(F.col(text_column))
+    joined = docs.withColumn(column, unhit).join(merged, digest == F.col(f"{column}_digest"), "left")
+    return joined.withColumn(column, F.coalesce(f"{column}_hit", column)).drop(f"{column}_digest", f"{column}_hit")
 
 
 def _merge(found: pa.Array) -> pa.Array:
