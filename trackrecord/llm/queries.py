@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackrecord.llm import decontaminate, exact_dedup, licenses, near_dup, packing, repeats, toxicity, warc
+from trackrecord.llm import decontaminate, exact_dedup, licenses, mixing, near_dup, packing, repeats, toxicity, warc
 from trackrecord.llm import personal_data as private
 from trackrecord.llm import token_counts as counts
 from trackrecord.llm.shared import read_table
@@ -62,3 +62,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts and the document that stays of each."""
     return exact_dedup.exact_groups(documents(spark, folder))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources at their target weights takes from each document."""
+    return mixing.mixture(read_table(spark, folder, "documents", "doc_id", "text", "source"))
