@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackrecord.llm.shared import join_groups, stage
+from trackrecord.runtime import shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block, and slots in an output shard on average.
@@ -103,7 +104,8 @@ def drawn_counts(targets: DataFrame, seed: int = 0) -> DataFrame:
 
 def drawn_blocks(counts: DataFrame, seed: int = 0) -> DataFrame:
     """``shard, key, slot, block, words``: the block in each slot, and how many of its words the slot takes."""
-    slots = counts.select("shard", "key", "source.*", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot"))
+    spread = counts.repartition(shuffle_partitions(counts.sparkSession), "shard", "key")
+    slots = spread.select("shard", "key", "source.*", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot"))
     done, place = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
     block = permuted(place, F.col("blocks"), F.xxhash64(F.lit(seed), "key", done))
     slots = slots.select("*", done.alias("done"), place.alias("place"), block.alias("block"))
@@ -138,7 +140,8 @@ def mixed_spans(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     Within a shard, a slot's ranges stand in the order of ``at``.
     """
     blocks = drawn_blocks(drawn_counts(targets, seed), seed).withColumnRenamed("words", "taken")
-    spans = packed(sizes).join(blocks, ["key", "block"]).withColumn("words", F.least("words", F.col("taken") - F.col("at")))
+    spans = packed(sizes).join(blocks.hint("merge"), ["key", "block"])  # the plan is small, the slots made from it are not
+    spans = spans.withColumn("words", F.least("words", F.col("taken") - F.col("at")))
     return spans.where("words > 0").select("shard", "key", "slot", "at", "row", "start", "words")
 
 
