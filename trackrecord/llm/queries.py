@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackrecord.llm import decontaminate, exact_dedup, licenses, mixing, near_dup, packing, repeats, toxicity, warc
+from trackrecord.llm import collocations, decontaminate, exact_dedup, licenses, mixing, near_dup, packing, repeats, toxicity, warc
 from trackrecord.llm import personal_data as private
 from trackrecord.llm import token_counts as counts
 from trackrecord.llm.shared import read_table
@@ -67,3 +67,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources at their target weights takes from each document."""
     return mixing.mixture(read_table(spark, folder, "documents", "doc_id", "text", "source"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents", "lang", "text"))
