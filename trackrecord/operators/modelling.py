@@ -1,28 +1,27 @@
-"""Model frames, splits, MLlib fits and evaluation metrics.
+"""Model frames, splits, fits and evaluation metrics.
 
-Fits are MLlib jobs over the executors; only coefficients, standard errors
-and tree nodes come back to the driver.  Scoring then runs as plain Column
-expressions built from those numbers, so it stays in whole-stage code
-generation and needs no vector columns.
+Logistic models are fitted together, in passes over the rows that all of
+them share (``operators.newton``); trees are MLlib jobs.  Only sums,
+coefficients and tree nodes come back to the driver.  Scoring then runs as
+plain Column expressions built from those numbers, so it stays in
+whole-stage code generation and needs no vector columns.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackrecord.config import SETTINGS, Settings
 from trackrecord.functions import normal_two_sided_p, roi_pct
+from trackrecord.operators import newton
+from trackrecord.operators.newton import Problem
 
 LABEL = SETTINGS.label
 Z95 = 1.959964
@@ -86,31 +85,22 @@ class LinearModel:
         return [("intercept", self.intercept), *zip(self.predictors, self.coefficients)]
 
 
-def fit_logistic(train: DataFrame, predictors: Sequence[str], C: float = 1.0,
-                 label: str = LABEL) -> LinearModel | None:
-    """L2-penalised logistic regression with an unpenalised intercept.
+def fit_logistics(frame: DataFrame, row_sets: Mapping[str, Column], problems: Sequence[Problem], C: float = 1.0,
+                  label: str = LABEL) -> list[LinearModel | None]:
+    """L2-penalised logistic regressions with unpenalised intercepts, all fitted in shared passes over ``frame``.
 
-    Minimises sum(log-loss) + ||w||^2 / (2C) on the raw predictors.  MLlib
-    averages the loss over n rows, so its ``regParam`` is 1 / (C * n), and
-    ``standardization=False`` keeps the penalty on the raw scale.
-    Returns None when there are no rows to fit.
+    Each minimises sum(log-loss) + ||w||^2 / (2C) on its raw predictors and its own row set.
+    A problem without rows gives None.
     """
-    n = train.count()
-    if n == 0:
-        return None
-    lr = LogisticRegression(
-        featuresCol="_features", labelCol="_label", family="binomial",
-        regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, tol=1e-10, maxIter=2000,
-    )
-    m = lr.fit(_assembled(train, predictors, label))
-    return LinearModel(tuple(predictors), float(m.intercept), tuple(float(x) for x in m.coefficients))
+    found = newton.fit(newton.Rows(frame, row_sets, problems, label, intercept=True), 1.0 / C)
+    return [None if found[k] is None else LinearModel(p.predictors, float(found[k].weights[0]), tuple(map(float, found[k].weights[1:])))
+            for k, p in enumerate(problems)]
 
 
-# What MLlib says when the information matrix cannot be inverted.
-NO_MAXIMUM = ("SingularMatrixException", "not positive definite", "No Std. Error", "singular")
-# Largest standard error of a scaled coefficient, times the root of the number of rows, with a finite maximum.
-MOST_SPREAD = 1e5
+def fit_logistic(train: DataFrame, predictors: Sequence[str], C: float = 1.0,
+                 label: str = LABEL) -> LinearModel | None:
+    """The one model of ``fit_logistics`` that uses all rows of ``train``."""
+    return fit_logistics(train, {"all": F.lit(True)}, [Problem("all", tuple(predictors))], C, label)[0]
 
 
 @dataclass(frozen=True)
@@ -136,52 +126,36 @@ class LogitTable:
         return out
 
 
-def fit_logit_table(train: DataFrame, predictors: Sequence[str], label: str = LABEL,
-                    max_iter: int = 100) -> LogitTable:
-    """Maximum-likelihood logit without intercept, by IRLS, with Wald inference.
+def fit_logit_tables(frame: DataFrame, row_sets: Mapping[str, Column], problems: Sequence[Problem],
+                     label: str = LABEL) -> list[LogitTable]:
+    """Maximum-likelihood logits without intercept, with Wald inference, fitted in shared passes over ``frame``.
 
     Standard errors are the square roots of the inverse Fisher information
-    at the optimum.  Every value is NULL when no single finite maximum exists
-    (separated labels, or predictors that depend on each other).
-
-    Predictors are divided by their root mean square for the fit, so neither the
-    result nor these tests depend on their scale.  Where the likelihood keeps
-    rising, the information in that direction vanishes, and the standard
-    error grows past any that the number of rows could explain.
+    at the optimum.  Every value is NULL exactly when the likelihood has no
+    finite maximum (the labels are separated) or more than one (predictors
+    depend on each other); ``newton.has_maximum`` decides that from the rows.
     """
-    predictors = tuple(predictors)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).collect()[0]
-    n, pos = int(stats["n"]), int(stats["pos"] or 0)
-    empty = LogitTable(predictors, (None,) * len(predictors), (None,) * len(predictors),
-                       (None,) * len(predictors), (None,) * len(predictors), n, pos, None)
-    if n == 0 or pos == 0 or pos == n:
-        return empty
-    spread = train.agg(*(F.sqrt(F.avg(F.pow(F.col(c), 2))).alias(c) for c in predictors)).collect()[0]
-    scale = [float(v or 0.0) for v in spread]
-    if not all(scale):
-        return empty
-    scaled = train.select(label, *((F.col(c) / F.lit(v)).alias(c) for c, v in zip(predictors, scale)))
-    glr = GeneralizedLinearRegression(
-        featuresCol="_features", labelCol="_label", family="binomial", link="logit",
-        fitIntercept=False, regParam=0.0, maxIter=max_iter, tol=1e-12,
-    )
-    try:
-        m = glr.fit(_assembled(scaled, predictors, label))
-        summary = m.summary
-        coef = [float(x) for x in m.coefficients]
-        se = [float(x) for x in summary.coefficientStandardErrors]
-        deviance = float(summary.deviance)
-    except (PySparkException, Py4JJavaError) as error:
-        if any(text in str(error) for text in NO_MAXIMUM):
-            return empty
-        raise
-    finite = all(math.isfinite(v) for v in coef + se) and all(s > 0 for s in se)
-    if not finite or max(se) * math.sqrt(n) > MOST_SPREAD:
-        return empty
-    coef, se = ([v / s for v, s in zip(values, scale)] for values in (coef, se))
-    z = [c / s for c, s in zip(coef, se)]
-    p = [normal_two_sided_p(v) for v in z]
-    return LogitTable(predictors, tuple(coef), tuple(se), tuple(z), tuple(p), n, pos, -deviance / 2.0)
+    rows = newton.Rows(frame, row_sets, problems, label, intercept=False)
+    exists = newton.has_maximum(rows)
+    found = newton.fit(rows, which=[k for k, yes in exists.items() if yes])
+    totals = rows.sums({k: np.zeros(len(p.predictors)) for k, p in enumerate(problems) if not exists[k]})
+    out = []
+    for k, problem in enumerate(problems):
+        if not exists[k]:
+            none = (None,) * len(problem.predictors)
+            out.append(LogitTable(problem.predictors, none, none, none, none, int(totals[k][0]), int(totals[k][1]), None))
+            continue
+        best = found[k]
+        coef = tuple(map(float, best.weights))
+        se = tuple(float(newton.solve(best.hessian, unit) @ unit) ** 0.5 for unit in np.eye(len(coef)))
+        z = tuple(c / s for c, s in zip(coef, se))
+        out.append(LogitTable(problem.predictors, coef, se, z, tuple(map(normal_two_sided_p, z)), best.n, best.n_pos, -best.loss))
+    return out
+
+
+def fit_logit_table(train: DataFrame, predictors: Sequence[str], label: str = LABEL) -> LogitTable:
+    """The one logit of ``fit_logit_tables`` that uses all rows of ``train``."""
+    return fit_logit_tables(train, {"all": F.lit(True)}, [Problem("all", tuple(predictors))], label)[0]
 
 
 # ------------------------------------------------------------------ decision trees
@@ -362,10 +336,28 @@ def score_bands(scored: DataFrame, thresholds: Sequence[int], bands: int = 10, l
         "avg_probability", "pct_profitable")
 
 
-def rolling_backtest(frame: DataFrame, predictors: Sequence[str], label: str = LABEL, at_once: int = 8) -> DataFrame:
+def subset_scores(test: DataFrame, models: DataFrame, predictors: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Mean log-loss and accuracy on ``test`` of each of ``models``: ``roi_threshold, predictors, n, log_loss, accuracy``.
+
+    ``models`` has ``_weights``, the intercept and a slope for each of ``predictors``, or NULL for a model that
+    could not be fitted. It is a small table and is broadcast.
+    """
+    logit = F.col("_weights")[0]
+    for k, name in enumerate(predictors, 1):
+        logit = logit + F.col("_weights")[k] * F.col(name)
+    away = F.when(F.col(label) == 1, -logit).otherwise(logit)  # how far the score leans to the wrong side
+    loss = F.greatest(away, F.lit(0.0)) + F.log1p(F.exp(-F.abs(away)))
+    right = ((logit > 0).cast("int") == F.col(label)).cast("int")
+    scored = test.join(F.broadcast(models), "roi_threshold").groupBy("roi_threshold", "predictors").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss"), (100.0 * F.avg(right)).alias("accuracy"))
+    return models.join(F.broadcast(scored), ["roi_threshold", "predictors"], "left").select(
+        "roi_threshold", "predictors", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "log_loss", "accuracy")
+
+
+def rolling_backtest(frame: DataFrame, predictors: Sequence[str], label: str = LABEL) -> DataFrame:
     """Confusion counts of each year under the model fitted on all years before it.
 
-    There is one fit per calendar year; they are independent and run ``at_once`` side by side.
+    There is one model per calendar year; all are fitted in the same passes over the frame.
     """
     years = frame.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos")).orderBy("year").collect()
     past, n, pos = [], 0, 0
@@ -373,8 +365,8 @@ def rolling_backtest(frame: DataFrame, predictors: Sequence[str], label: str = L
         if 0 < pos < n:
             past.append((row["year"], n))
         n, pos = n + row["n"], pos + row["pos"]
-    with ThreadPoolExecutor(at_once) as pool:
-        fits = list(pool.map(lambda y: fit_logistic(frame.filter(F.col("year") < y[0]), predictors, label=label), past))
+    before = {str(year): F.col("year") < year for year, _ in past}
+    fits = fit_logistics(frame, before, [Problem(name, tuple(predictors)) for name in before], label=label) if past else []
     models = frame.sparkSession.createDataFrame(
         [(year, n_train, fit.intercept, list(fit.coefficients)) for (year, n_train), fit in zip(past, fits)],
         "year int, n_train bigint, _intercept double, _slopes array<double>")

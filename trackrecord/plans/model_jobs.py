@@ -6,6 +6,8 @@ model frame once (``ModelLab``), and reports one view of the fits.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,12 +64,8 @@ def tree_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _linear_terms(lab: ModelLab, predictors: str, fit_on: str):
-    rows = []
-    for t in lab.thresholds:
-        m = lab.logistic(t, predictors, fit_on)
-        if m is not None:
-            rows.extend((t, term, float(c)) for term, c in m.terms())
-    return rows
+    models = lab.logistics([(t, predictors, fit_on) for t in lab.thresholds])
+    return [(t, term, float(c)) for t, m in zip(lab.thresholds, models) if m is not None for term, c in m.terms()]
 
 
 def logistic_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +87,7 @@ _LOGIT_SCHEMA = ("roi_threshold int, feature string, coef double, se double, z d
 
 
 def _logit_rows(lab: ModelLab, fit_on: str = "train"):
-    return [(t, *r) for t in lab.thresholds for r in lab.logit(t, fit_on).rows()]
+    return [(t, *r) for t, fit in zip(lab.thresholds, lab.logits(fit_on)) for r in fit.rows()]
 
 
 def development_significance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,12 +109,10 @@ def significant_predictors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def logit_fit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Likelihoods, pseudo R-squared, information criteria and ratio test of the logit fit."""
-    import math
     lab = ModelLab(spark, base_dir)
     k = len(SETTINGS.predictors)
     rows = []
-    for t in lab.thresholds:
-        fit = lab.logit(t)
+    for t, fit in zip(lab.thresholds, lab.logits()):
         n, n1 = fit.n_obs, fit.n_pos
         ll = fit.log_likelihood
         ll_null = None
@@ -185,6 +181,7 @@ def tree_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def logistic_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full and reduced logistic models refitted on development titles, scored on the hold-out."""
     lab = ModelLab(spark, base_dir)
+    lab.logistics([(t, preds, "development") for t in lab.thresholds for preds in ("full", "reduced")])
     parts = []
     for preds in ("full", "reduced"):
         scored = lab.scored_logistic("holdout", preds, "development").withColumn("predictors", F.lit(preds))
@@ -214,6 +211,7 @@ def tree_test_eval(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy by threshold, model, predictor set and evaluation split (18 rows)."""
     lab = ModelLab(spark, base_dir)
+    lab.logistics([(t, preds, rows) for t in lab.thresholds for preds in ("full", "reduced") for rows in ("train", "development")])
     parts = []
     for model, preds, split in (
         ("tree", "full", "test"), ("tree", "full", "holdout"),
@@ -235,6 +233,22 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def predictor_subsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-loss and accuracy on test titles of the model on every combination of predictors, per threshold.
+
+    All models are fitted in the same passes over the train rows, and scored in one pass over the test rows.
+    """
+    lab = ModelLab(spark, base_dir)
+    names = SETTINGS.predictors
+    subsets = [tuple(p for k, p in enumerate(names) if chosen >> k & 1) for chosen in range(1, 1 << len(names))]
+    keys = [(t, subset) for t in lab.thresholds for subset in subsets]
+    models = lab.logistics([(t, subset, "train") for t, subset in keys])
+    weights = [(t, ", ".join(subset), None if m is None or not math.isfinite(m.intercept) else [m.intercept, *(dict(m.terms()).get(p, 0.0) for p in names)])
+               for (t, subset), m in zip(keys, models)]
+    grid = spark.createDataFrame(weights, "roi_threshold int, predictors string, _weights array<double>")
+    return M.subset_scores(lab.rows("test"), grid, names)
+
+
 def holdout_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far hold-out titles have moved from development titles, predictor by predictor."""
     lab = ModelLab(spark, base_dir)

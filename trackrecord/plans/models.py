@@ -74,18 +74,27 @@ class ModelLab:
         raise ValueError(name)
 
     # ------------------------------------------------------------------ fits
-    def logistic(self, threshold: int, predictors: str = "full", fit_on: str = "train") -> M.LinearModel | None:
-        chosen = self.predictor_set(predictors, threshold)
-        key = ("logistic", threshold, chosen, fit_on)
-        if key not in self._fits:
-            self._fits[key] = M.fit_logistic(self.rows(fit_on, threshold), chosen)
-        return self._fits[key]
-
-    def logit(self, threshold: int, fit_on: str = "train") -> M.LogitTable:
-        key = ("logit", threshold, fit_on)
-        if key not in self._fits:
-            self._fits[key] = M.fit_logit_table(self.rows(fit_on, threshold), self.s.predictors)
-        return self._fits[key]
+    def _fit_together(self, keys: Sequence[tuple], fit: Callable) -> list:
+        """The models of ``keys``; those not fitted yet share their passes over the frame.
+
+        A key is ``(kind, threshold, predictors, rows)``.
+        """
+        new = [k for k in dict.fromkeys(keys) if k not in self._fits]
+        if new:
+            column = {"train": "part", "test": "part"}
+            sets = {f"{t}:{rows}": (F.col("roi_threshold") == t) & (F.col(column.get(rows, "split")) == rows) for _, t, _, rows in new}
+            problems = [M.Problem(f"{t}:{rows}", predictors) for _, t, predictors, rows in new]
+            self._fits.update(zip(new, fit(self.frame(), sets, problems)))
+        return [self._fits[k] for k in keys]
+
+    def logistics(self, wanted: Sequence[tuple[int, str | tuple[str, ...], str]]) -> list[M.LinearModel | None]:
+        """Logistic models by threshold, predictors (``full``, ``reduced`` or their names) and the rows they are fitted on."""
+        names = lambda t, p: self.predictor_set(p, t) if isinstance(p, str) else p
+        return self._fit_together([("logistic", t, names(t, p), rows) for t, p, rows in wanted], M.fit_logistics)
+
+    def logits(self, fit_on: str = "train") -> list[M.LogitTable]:
+        """The unpenalised logit of every threshold."""
+        return self._fit_together([("logit", t, tuple(self.s.predictors), fit_on) for t in self.thresholds], M.fit_logit_tables)
 
     def tree(self, threshold: int, fit_on: str = "train") -> list[M.TreeNode]:
         key = ("tree", threshold, fit_on)
@@ -112,7 +121,7 @@ class ModelLab:
 
     def scored_logistic(self, rows: str, predictors: str = "full", fit_on: str = "train") -> DataFrame:
         """``rows`` of every threshold with ``probability`` and ``prediction`` from the chosen fit."""
-        models = self._for_each(lambda t: self.logistic(t, predictors, fit_on))
+        models = dict(zip(self.thresholds, self.logistics([(t, predictors, fit_on) for t in self.thresholds])))
         prob = self._by_threshold({t: (m.probability() if m else None) for t, m in models.items()},
                                   F.lit(None).cast("double"))
         df = self.rows(rows).withColumn("probability", prob)
@@ -125,6 +134,7 @@ class ModelLab:
 
     def logistic_sets(self, predictors: str = "full") -> DataFrame:
         """'test' rows scored by the train fit and 'holdout' rows by the development fit."""
+        self.logistics([(t, predictors, rows) for t in self.thresholds for rows in ("train", "development")])
         test = self.scored_logistic("test", predictors, "train").withColumn("eval_split", F.lit("test"))
         hold = self.scored_logistic("holdout", predictors, "development").withColumn("eval_split", F.lit("holdout"))
         return test.unionByName(hold)

@@ -6,6 +6,7 @@ gross of a film released since, can reach a weight, a model or a score.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -67,6 +68,24 @@ def unreleased_features(spark: SparkSession, base_dir: str, threshold: int = SET
     return film_weights(*known_titles(spark, base_dir, cut_off, [threshold])).drop("roi_threshold")
 
 
+def fitted_models(build: Build) -> dict[int, M.LinearModel]:
+    """The model of each threshold, fitted on the known titles; thresholds that all or no titles reach have none."""
+    frame = build.store.write("model_frame", M.model_frame(build.features(), SETTINGS.predictors), partition_by=["roi_threshold"])
+    sets = {str(t): F.col("roi_threshold") == t for t in build.thresholds}
+    fits = M.fit_logistics(frame, sets, [M.Problem(name, SETTINGS.predictors) for name in sets])
+    return {t: fit for t, fit in zip(build.thresholds, fits) if fit is not None and math.isfinite(fit.intercept)}
+
+
+def scored(weighted: DataFrame, models: dict[int, M.LinearModel]) -> DataFrame:
+    """``roi_threshold, imdb_title_id, title, probability, prediction`` of films with their weights."""
+    chance = F.lit(None).cast("double")
+    for t, model in models.items():
+        chance = F.when(F.col("roi_threshold") == t, model.probability()).otherwise(chance)
+    return weighted.withColumn("probability", chance).select(
+        "roi_threshold", TITLE, "title", "probability",
+        F.when(F.col("probability").isNotNull(), (F.col("probability") > 0.5).cast("int")).alias("prediction"))
+
+
 def score_unreleased(spark: SparkSession, base_dir: str, cut_off: str = CUT_OFF) -> DataFrame:
     """The chance of each unreleased film to reach each return threshold.
 
@@ -74,13 +93,4 @@ def score_unreleased(spark: SparkSession, base_dir: str, cut_off: str = CUT_OFF)
     film without one of the six predictors has no score.
     """
     build, films = known_titles(spark, base_dir, cut_off, SETTINGS.thresholds)
-    frame = build.store.write("model_frame", M.model_frame(build.features(), SETTINGS.predictors), partition_by=["roi_threshold"])
-    chance = F.lit(None).cast("double")
-    for t in build.thresholds:
-        rows = frame.filter(F.col("roi_threshold") == t)
-        if rows.select(SETTINGS.label).distinct().count() == 2:
-            fit = M.fit_logistic(rows, SETTINGS.predictors)
-            chance = F.when(F.col("roi_threshold") == t, fit.probability()).otherwise(chance)
-    scored = film_weights(build, films).withColumn("probability", chance)
-    return scored.select("roi_threshold", TITLE, "title", "probability",
-                         F.when(F.col("probability").isNotNull(), (F.col("probability") > 0.5).cast("int")).alias("prediction"))
+    return scored(film_weights(build, films), fitted_models(build))
