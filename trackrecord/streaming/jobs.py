@@ -19,10 +19,12 @@ Exactly-once results come from two patterns:
 
 * row-wise jobs (cleaning, credit normalisation) use Spark's file sink,
   whose commit log lists only the files of committed batches;
-* jobs whose rows change after output (group rates, careers, features) run
-  in ``foreachBatch`` and write a new version of their stage tagged with the
-  micro-batch id.  Each batch starts from the newest version tagged before
-  it, so a batch replayed after a stop recomputes the same version.
+* group rates and features run in ``foreachBatch`` and write a new version of
+  their stage tagged with the micro-batch id.  Each batch starts from the
+  newest version tagged before it, so a batch replayed after a stop
+  recomputes the same version;
+* careers are merged into stages bucketed by person (``sources.buckets``),
+  where only what a batch changes is rewritten and a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from trackrecord.config import SETTINGS
 from trackrecord.functions import normalise_role
 from trackrecord.operators import careers, cleaning, groups
 from trackrecord.plans.build import Build
+from trackrecord.runtime import write_once
+from trackrecord.sources.buckets import BucketedStage
 from trackrecord.sources.raw import FilmTables, read_raw
 from trackrecord.sources.schemas import RAW_SCHEMAS
 from trackrecord.sources.stages import StageStore
@@ -172,39 +176,36 @@ def stream_career_history(spark: SparkSession, landing: str, state_dir: str, cle
     """Maintains career track records as credit lines land.
 
     ``clean_base`` (clean titles, ``cleaning.clean_title_base``) and
-    ``names`` are tables.  Each micro-batch adds its new credits to the
-    credit stage and recomputes the careers of the people it touched, from
-    all of their credits: a credit on an older title takes its place in the
-    person's order and renumbers the later credits.  Careers of people the
-    batch did not touch are carried over unchanged.
+    ``names`` are tables.  Each micro-batch adds its credits to the credit
+    stage and recomputes the careers of the people in it, from all of their
+    credits: a credit on an older title takes its place in the person's order
+    and renumbers the later credits.  Both stages are bucketed by person, so
+    a batch reads and rewrites only the buckets of people it names, and a
+    batch that is processed again after a stop changes nothing.
     """
     store = StageStore(spark, state_dir)
+    seen = BucketedStage(store, "credits_clean", ["imdb_name_id"])
+    history = BucketedStage(store, "artist_movie_success_rate", ["imdb_name_id"])
     lines = raw_stream(spark, landing, "title_principals")
     norm = lines.select("imdb_title_id", "imdb_name_id", normalise_role("category").alias("category"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
-        seen_v = store.latest_before("credits_clean", tag)
-        seen = store.read_version("credits_clean", seen_v) if seen_v else None
-        fresh = batch.dropDuplicates(CREDIT_KEY)
-        if seen is not None:
-            fresh = fresh.join(seen, CREDIT_KEY, "left_anti")
-        all_credits = fresh if seen is None else seen.unionByName(fresh)
-        all_credits = store.write("credits_clean", all_credits, tag=tag)
-
-        touched = fresh.select("imdb_name_id").distinct()
-        recomputed = careers.career_history(
-            all_credits.join(touched, "imdb_name_id", "left_semi"), clean_base, names, [threshold],
-        ).drop("roi_threshold")
-        career_v = store.latest_before("artist_movie_success_rate", tag)
-        if career_v:
-            kept = store.read_version("artist_movie_success_rate", career_v).join(
-                touched, "imdb_name_id", "left_anti")
-            recomputed = kept.unionByName(recomputed)
-        store.write("artist_movie_success_rate", recomputed, tag=tag)
+        fresh = write_once(batch.dropDuplicates(CREDIT_KEY), "credit-batch")
+        seen.merge(fresh, CREDIT_KEY)
+        people = fresh.select("imdb_name_id").distinct()
+        credits = seen.read(people)
+        if credits is None:  # the batch was empty
+            return
+        known = credits.join(people, "imdb_name_id", "left_semi")
+        careers_now = careers.career_history(known, clean_base, names, [threshold]).drop("roi_threshold")
+        history.merge(write_once(careers_now, "career-batch"), ["imdb_name_id"], replaced=people)
 
     run(norm.writeStream.foreachBatch(on_batch), state_dir, "artist_movie_success_rate")
-    return store.read("artist_movie_success_rate")
+    found = history.read()
+    if found is None:  # no credit of a clean title has landed
+        none = spark.createDataFrame([], ", ".join(f"{c} string" for c in CREDIT_KEY))
+        return careers.career_history(none, clean_base, names, [threshold]).drop("roi_threshold")
+    return found
 
 
 # ----------------------------------------------------------- feature table
