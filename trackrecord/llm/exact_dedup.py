@@ -161,14 +161,15 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when identical after lower-casing A-Z; null equals empty. The row
-    with the largest id of each group stays. Repeated ids are separate rows that
-    stay or go together. An empty table gives no rows.
+    with the largest id of each group stays; a null id is smaller than any other. Repeated
+    ids are separate rows that stay or go together. An empty table gives no rows.
     """
     digests = stage(text_digests(docs, id_column, text_column), "digests")
     total = digests.count()
+    kept_id = F.nullif("keep_id", F.lit(-(2**63)))
     index = stage(update_index(digests, task_count(docs.sparkSession, total, DIGESTS_PER_SHARD)), "digest-index")
     return join_groups(digests, index, "digest", "group_size", total).select(
-        F.col("id").alias("doc_id"), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
+        F.col("id").alias("doc_id"), kept_id.alias("keep_id"), "group_size", F.col("id").eqNullSafe(kept_id).alias("kept"), F.col("digest").alias("text_sha256")
     )
 
 
@@ -178,6 +179,6 @@ def last_of_each(docs: DataFrame) -> DataFrame:
     Different texts that share an id are separate documents.
     """
     number = lambda name: F.coalesce(F.col(name), F.lit(-(2**63)))
-    others = exact_groups(docs).where(number("doc_id") != F.col("keep_id")).select(number("doc_id").alias("_dedup_id"), F.col("text_sha256").alias("_dedup_digest"))
+    others = exact_groups(docs).where(~F.col("kept")).select(number("doc_id").alias("_dedup_id"), F.col("text_sha256").alias("_dedup_digest"))
     keyed = docs.withColumns({"_dedup_id": number("doc_id"), "_dedup_digest": text_digest("text")}).dropDuplicates(["_dedup_id", "_dedup_digest"])
     return keyed.join(others, ["_dedup_id", "_dedup_digest"], "left_anti").drop("_dedup_id", "_dedup_digest")

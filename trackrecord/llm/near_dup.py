@@ -35,6 +35,8 @@ STEP = 32
 TOLERANCE = 1e-5
 #: Nodes in a block.
 BLOCK = 512
+#: Stands for a missing id.
+NO_ID = -(2**63)
 
 _random = np.random.default_rng(77)
 FACTORS = _random.integers(1, 2**31, BAND * BANDS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -76,7 +78,8 @@ def signatures(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
     parts = [signatures(texts) for texts in text_blocks(batch.column("text"))]
     values = [row.tobytes() for _, _, v in parts for row in v]
-    return pa.record_batch([batch.column("doc_id"), *(pa.array(np.concatenate([p[k] for p in parts])) for k in (0, 1)), pa.array(values, pa.binary())], ["doc_id", "set_a", "set_b", "minhash"])
+    sets = (pa.array(np.concatenate([p[k] for p in parts])) for k in (0, 1))
+    return pa.record_batch([batch.column("doc_id"), batch.column("digest"), *sets, pa.array(values, pa.binary())], ["doc_id", "digest", "set_a", "set_b", "minhash"])
 
 
 def _bands(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -240,33 +243,54 @@ def _verify(table: pa.Table, begins: np.ndarray) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(node), pa.array(node[roots(len(node), a, b)]), pa.array(links)], ["a", "b", "links"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id, class_id, copies, links``.
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id, digest, text``: together the first two tell different documents apart; a null id is the smallest number."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("digest"), "text")
 
-    ``class_id`` is the smallest id among all documents connected by similarities of at least
-    ``THRESHOLD``, ``copies`` the number of documents with the same shingles, and ``links`` the number
-    of other shingle sets that similar. Texts without words are copies of each other.
-    """
-    signed = stage(map_batches(docs.select(F.col("doc_id").cast("long"), "text"), _sign, "doc_id long, set_a long, set_b long, minhash binary"), "minhash")
-    sets = stage(signed.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "shingle-sets")
-    nodes = stage(signed.select("minhash", F.col("doc_id").alias("node")).join(sets.select("node"), "node").dropDuplicates(["node"]), "nodes")
+
+def classes_of(docs: DataFrame) -> DataFrame:
+    """``doc_id, digest, copies, links, first`` of each row; ``first`` has the smallest ``doc_id, digest`` of its class."""
+    texts = keyed(docs)
+    signed = stage(map_batches(texts, _sign, "doc_id long, digest long, set_a long, set_b long, minhash binary"), "minhash")
+    sets = signed.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "digest")).alias("first"), F.count("*").alias("copies"))
+    sets = stage(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    firsts = sets.select("node", "first.*")
+    nodes = stage(signed.select("doc_id", "digest", "minhash").join(firsts, ["doc_id", "digest"]).select("minhash", "node").dropDuplicates(["node"]), "nodes")
     buckets = stage(map_batches(nodes, _bands, "bucket long, node long"), "buckets")
     crowded = stage(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "crowded")
     members = join_groups(buckets, crowded, "bucket", "size", buckets.count())
     dealt = block_pairs(members, "bucket", "node", "size").join(nodes, "node").select("part", "side", "node", "minhash")
     groups = components(by_part(dealt, _candidates, "a long, b long"))
     sizes = stage(groups.groupBy("root").agg(F.count("*").alias("size")), "group-sizes")
-    texts = join_groups(groups, sizes, "root", "size", groups.count()).join(docs.select(F.col("doc_id").cast("long").alias("node"), "text").dropDuplicates(["node"]), "node")
-    verified = stage(by_part(block_pairs(texts, "root", "node", "size").select("part", "side", "node", "text"), _verify, "a long, b long, links long", 20_000), "verified")
+    grouped = join_groups(groups, sizes, "root", "size", groups.count()).join(firsts, "node")
+    found = grouped.join(texts, ["doc_id", "digest"]).dropDuplicates(["node"])
+    verified = stage(by_part(block_pairs(found, "root", "node", "size").select("part", "side", "node", "text"), _verify, "a long, b long, links long", 20_000), "verified")
     linked = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    known = sets.join(components(verified.select("a", "b")), "node", "left").join(linked, "node", "left")
-    classes = stage(known.select("set_a", "set_b", "copies", F.coalesce("root", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")), "classes")
+    known = stage(sets.join(components(verified.select("a", "b")), "node", "left").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")), "known-sets")
+    heads = stage(known.groupBy("root").agg(F.min("first").alias("head"), F.count("*").alias("size")), "class-heads")
+    classes = join_groups(known, heads, "root", "size", known.count())
     key = F.struct("set_a", "set_b").alias("set")
-    rows, classes = signed.select("doc_id", key), classes.select(key, "copies", "class_id", "links")
-    return join_groups(rows, classes, "set", "copies", signed.count()).select("doc_id", "class_id", "copies", "links")
+    classes = stage(classes.select(key, "copies", F.coalesce("links", F.lit(0)).alias("links"), F.col("head").alias("first")), "classes")
+    return join_groups(signed.select("doc_id", "digest", key), classes, "set", "copies", signed.count()).drop("set")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per document: ``doc_id, class_id, copies, links``.
+
+    ``class_id`` is the smallest id among all documents connected by similarities of at least
+    ``THRESHOLD``, ``copies`` the number of documents with the same shingles, and ``links`` the number
+    of other shingle sets that similar. Texts without words are copies of each other. Rows with the
+    same id, or without one, are separate documents; a null id is smaller than any other.
+    """
+    number = lambda name: F.nullif(F.col(name), F.lit(NO_ID))
+    return classes_of(docs).select(number("doc_id").alias("doc_id"), number("first.doc_id").alias("class_id"), "copies", "links")
 
 
 def first_of_class(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near duplicates, the one with the smallest id."""
-    others = near_duplicates(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("_other"))
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    """``docs`` with one document of each class of near duplicates, the one with the smallest id.
+
+    Of different texts with that id, the one with the smallest hash stays; of repeated rows, one.
+    """
+    stays = classes_of(docs).select("first.*").distinct().select(F.col("doc_id").alias("_near_id"), F.col("digest").alias("_near_digest"))
+    own = {"_near_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_near_digest": F.xxhash64("text")}
+    return docs.withColumns(own).join(stays, ["_near_id", "_near_digest"], "left_semi").dropDuplicates(["_near_id", "_near_digest"]).drop(*own)

@@ -61,7 +61,7 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
         part, first = run[0], run.start()
         if len(part) < 7:
             continue
-        found += [(1, first + m.start(), first + m.end()) for m in IP.finditer(part) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(1, first + m.start(), first + m.end()) for m in IP.finditer(part) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
         for kind, rule, least, most in ((2, CARD, 13, 19), (3, PHONE, 9, 15)):
             for m in rule.finditer(part):
                 digits = re.sub("[^0-9]", "", m[0])

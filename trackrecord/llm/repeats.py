@@ -255,8 +255,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``.
 
     ``kept`` has the UTF-8 bytes left once every repeated passage is removed; a cut may fall inside a
-    character. Null texts are empty. Ids must be distinct.
+    character. Null texts are empty. Rows with the same id, or without one, are separate documents: null ids come
+    first, and equal ids follow each other by a hash of their texts.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if docs.where("doc_id is null").isEmpty() and docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _without_repeats(docs)
+    order = ["doc_id", F.xxhash64("text")]
+    rows = docs.repartitionByRange(*order).sortWithinPartitions(*order).select(F.monotonically_increasing_id().alias("number"), "doc_id", "text")
+    rows = stage(rows, "numbered-texts")
+    ids = rows.select("number", F.col("doc_id").alias("own_id"))
+    found = _without_repeats(rows.select(F.col("number").alias("doc_id"), "text"))
+    return found.join(ids, found.doc_id == ids.number).select(F.col("own_id").alias("doc_id"), *found.columns[1:])
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     result = F.arrow_udf(_remove, REMOVED)("text", "spans")
-    return docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left").select("doc_id", result.alias("r")).select("doc_id", "r.*")
+    return docs.join(spans, "doc_id", "left").select("doc_id", result.alias("r")).select("doc_id", "r.*")

@@ -232,7 +232,8 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, wei
 def fit_model(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray | None = None) -> ToxicityModel:
     """Fit the chain and the document score to labelled texts, each counted as its weight (1 by default).
 
-    Without both classes every score is the same.
+    Without both classes, or without words that tell them apart, every score is the same and at most 0.5, so
+    that no text is rejected.
     """
     weights = np.ones(len(toxic)) if weights is None else weights
     parts = [(words.offsets, token_features(words)) for words in map(find_words, text_blocks(texts))]
@@ -241,7 +242,7 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray | None = N
     features = np.sort(offending_features(rows, toxic)) if both else np.zeros(0, np.uint64)
     near = np.zeros(1 << 20, bool)
     near[features & np.uint64(len(near) - 1)] = True
-    rate = np.log((weights[toxic].sum() + 0.5) / (weights[~toxic].sum() + 0.5))
+    rate = min(0.0, np.log((weights[toxic].sum() + 0.5) / (weights[~toxic].sum() + 0.5)))
     model = ToxicityModel(features, np.zeros(len(features)), -20.0, 1.0, np.ones((2, 2)), np.array([rate, 0.0, 0.0]), near)
     if not len(features):
         return model

@@ -28,11 +28,11 @@ RECORDS = "page_id long, url string, payload_bytes long, payload_digest string,
 
 
 def first_copies(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` of each page whose payload an earlier page id has too."""
+    """``page_id, digest, refers_to`` of each page whose payload an earlier page id has too."""
     facts = pages.select("page_id", F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256).alias("digest"), F.octet_length("html").alias("size"))
-    facts = stage(facts.where(F.col("size") >= LEAST_REVISIT).select("page_id", "digest"), "payload-digests")
+    facts = stage(facts.where((F.col("size") >= LEAST_REVISIT) & F.col("page_id").isNotNull()).select("page_id", "digest"), "payload-digests")
     groups = stage(facts.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1"), "payload-groups")
-    return join_groups(facts, groups, "digest", "copies", facts.count()).where("page_id > refers_to").select("page_id", "refers_to")
+    return join_groups(facts, groups, "digest", "copies", facts.count()).where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def record(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
@@ -56,7 +56,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
     Each task writes one file under a name of its own. The returned table names only files
     of tasks that ended, so what a lost executor leaves behind is never read. A null page is
-    an empty payload.
+    an empty payload. Every row becomes a record: repeated rows, other pages under the same id, and pages without
+    an id, which no other record refers to.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +75,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
             size = out.tell()
         yield pa.record_batch([pa.array([f"{folder}/{name}"]), pa.array([size]), pa.array([count])], ["path", "bytes", "records"])
 
-    rows = pages.select("page_id", "url", "html").join(first_copies(pages), "page_id", "left")
+    digest = F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256)
+    rows = pages.select("page_id", "url", "html", digest.alias("digest")).join(first_copies(pages), ["page_id", "digest"], "left")
     return stage(rows.mapInArrow(write, "path string, bytes long, records long"), "archive-list")
 
 
@@ -136,7 +138,7 @@ def parse(raw: bytes, with_payload: bool) -> tuple:
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(re.search(rb"(?i)\r\ncontent-length: (\d+)", http)[1])
     refers = fields.get("WARC-Refers-To")
-    number = lambda name: int(name.strip("<>").rpartition(":")[2])
+    number = lambda name: None if name == "<urn:page:None>" else int(name.strip("<>").rpartition(":")[2])
     digest = fields["WARC-Payload-Digest"].partition(":")[2]
     if refers is None and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
