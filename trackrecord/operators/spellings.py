@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,11 @@ def _base_letters(texts: pd.Series) -> pd.Series:
     return texts.map(base_letters)
 
 
+def comparable(name: str) -> Column:
+    """The text by which names are compared: without outer spaces, case and accents."""
+    return _base_letters(F.trim(F.col(name)))
+
+
 def company_spellings(movies: DataFrame) -> DataFrame:
     """Each production company text with the most used spelling of the same company.
 
@@ -30,7 +35,7 @@ def company_spellings(movies: DataFrame) -> DataFrame:
     name = F.col("production_company")
     texts = (
         movies.filter(F.trim(name) != "").groupBy("production_company").agg(F.count(F.lit(1)).alias("n_titles"))
-        .withColumn("_key", _base_letters(F.trim(name)))
+        .withColumn("_key", comparable("production_company"))
     )
     companies = texts.groupBy("_key").agg(
         F.min(F.struct(-F.col("n_titles"), name)).getField("production_company").alias("company"),

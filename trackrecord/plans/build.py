@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trackrecord.config import SETTINGS, Settings
 from trackrecord.operators import careers, cleaning, groups, weights
 from trackrecord.operators.ordering import broadcast_if_small
+from trackrecord.operators.spellings import company_spellings
 from trackrecord.runtime import stage_root
 from trackrecord.sources.raw import FilmTables
 from trackrecord.sources.stages import StageStore
@@ -40,15 +41,16 @@ class Build:
 
     def __init__(self, spark: SparkSession, base_dir: str, thresholds: Sequence[int] = (SETTINGS.default_threshold,),
                  settings: Settings = SETTINGS, fmt: str = "parquet", year_grain: bool = False,
-                 tables: FilmTables | None = None, store: StageStore | None = None):
+                 tables: FilmTables | None = None, store: StageStore | None = None, join_spellings: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.thresholds = [int(t) for t in thresholds]
         self.s = settings
         self.year_grain = year_grain
+        self.join_spellings = join_spellings
         self.tables = tables or FilmTables.load(spark, base_dir, fmt)
         self.store = store or StageStore(spark, stage_root(spark, base_dir))
-        self.tag = ",".join(str(t) for t in self.thresholds) + (":year" if year_grain else "")
+        self.tag = ",".join(str(t) for t in self.thresholds) + (":year" if year_grain else "") + (":spellings" if join_spellings else "")
         self._done: dict[str, tuple[DataFrame, int]] = {}
 
     # ------------------------------------------------------------------ helpers
@@ -111,9 +113,20 @@ class Build:
         return self._stage("genre_success_rate", lambda: groups.group_year_rate(
             self.movies_clean(), *groups.GENRE))[0]
 
+    def by_company(self, titles: DataFrame) -> DataFrame:
+        """``titles`` under the names that their companies' histories go by.
+
+        With ``join_spellings`` that is the company's most used spelling, so that all spellings share one history.
+        """
+        if not self.join_spellings:
+            return titles
+        names, count = self._stage("company_spellings", lambda: company_spellings(self.tables.movies))
+        names = broadcast_if_small(names.select("production_company", "company"), count)
+        return titles.join(names, "production_company", "left").withColumn("production_company", F.coalesce("company", F.lit(""))).drop("company")
+
     def production_co_success_rate(self) -> DataFrame:
         return self._stage("production_co_success_rate", lambda: groups.group_year_rate(
-            self.movies_clean(), *groups.COMPANY))[0]
+            self.by_company(self.movies_clean()), *groups.COMPANY))[0]
 
     def genre_weight(self) -> DataFrame:
         key, rate = groups.GENRE
@@ -130,9 +143,9 @@ class Build:
         rates = self.production_co_success_rate()
         if self.year_grain:
             prior = groups.group_prior_by_year(rates, key, rate)
-            return groups.group_year_weight(self.clean_base(), prior, key, "production_co_weight",
+            return groups.group_year_weight(self.by_company(self.clean_base()), prior, key, "production_co_weight",
                                             self.rows("production_co_success_rate"))
-        return groups.group_title_weight(self.clean_base(), rates, key, rate, "production_co_weight",
+        return groups.group_title_weight(self.by_company(self.clean_base()), rates, key, rate, "production_co_weight",
                                          self.rows("production_co_success_rate"))
 
     def title_weights(self) -> DataFrame:

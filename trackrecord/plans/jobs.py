@@ -25,6 +25,8 @@ from trackrecord.sources.stages import StageStore, new_version
 
 T_DEFAULT = SETTINGS.default_threshold
 SWEEP = SETTINGS.thresholds
+# Weights that differ by no more are equal.
+SAME_WEIGHT = 1e-9
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -146,6 +148,17 @@ def company_weight(spark: SparkSession, base_dir: str, threshold: int = T_DEFAUL
     return _one(Build(spark, base_dir, [threshold]).company_weight())
 
 
+def joined_company_weight(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT) -> DataFrame:
+    """Title-grain company weight where all spellings of a company share one history.
+
+    ``company`` is the most used spelling; titles that name no company form the group ``''``.
+    """
+    build = Build(spark, base_dir, [threshold], join_spellings=True)
+    weight = build.company_weight().select("imdb_title_id", F.col("production_company").alias("company"), "production_co_weight")
+    titles = build.clean_base().select("imdb_title_id", "year", "production_company")
+    return titles.join(weight, "imdb_title_id").select("imdb_title_id", "year", "production_company", "company", "production_co_weight")
+
+
 # --------------------------------------------------------------------- weights
 def role_weight(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT) -> DataFrame:
     """Mean credit weight per title and role, every role."""
@@ -201,14 +214,30 @@ def rebuild_stages(spark: SparkSession, base_dir: str, threshold: int = T_DEFAUL
     return spark.createDataFrame(rows, "stage string, n_rows bigint")
 
 
-def export_features_to(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
+def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the feature table ``after`` that ``before`` lacks or has with other weights, with their ``change``.
+
+    ``change`` is ``new`` or ``changed``. Weights that differ by rounding alone are equal. Putting these rows into
+    ``before``, in place of rows with the same title id, gives ``after``.
+    """
+    known = before.select(F.col("imdb_title_id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in weights.WEIGHT_COLUMNS))
+    moved = F.lit(False)
+    for c in weights.WEIGHT_COLUMNS:
+        now, then = F.col(c), F.col(f"_{c}")
+        moved = moved | (now.isNull() != then.isNull()) | F.coalesce(F.abs(now - then) > SAME_WEIGHT, F.lit(False))
+    change = F.when(F.col("_id").isNull(), "new").when(moved, "changed")
+    joined = after.join(known, after.imdb_title_id == F.col("_id"), "left").withColumn("change", change)
+    return joined.where("change is not null").select("change", *after.columns)
+
+
+def export_features_to(spark: SparkSession, base_dir: str, tables: FilmTables | None = None) -> tuple[str, DataFrame]:
     """Writes the threshold sweep as header CSV, one folder per threshold.
 
     Returns the export folder and the data lines written per threshold.  Each
     run writes a new folder and, once it is complete, makes it the current
     export, so readers that go through ``read_export`` never see old files.
     """
-    b = Build(spark, base_dir, SWEEP)
+    b = Build(spark, base_dir, SWEEP, tables=tables)
     version = new_version()
     path = b.store.path("features_csv", version)
     export_csv(b.features(), path)
