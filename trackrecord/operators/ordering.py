@@ -73,3 +73,19 @@ def position_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     out = ranged.join(stats, [*group_cols, "_chunk"])
     pos = (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
     return out.withColumn(name, pos).drop("_row", "_chunk", "_first", "_before")
+
+
+def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_cols: Sequence[str]) -> DataFrame:
+    """Adds ``<column>_to`` for each of ``sum_cols``: its total over the group up to and including the row.
+
+    ``group_cols`` and ``order_col`` must identify a row.  As in ``position_within``, rows are sorted by
+    range, and totals of whole range chunks carry each chunk on from the one before.
+    """
+    group_cols, keys = list(group_cols), [*group_cols, order_col]
+    ranged = write_once(df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys).withColumn("_chunk", F.spark_partition_id()), "totals")
+    before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = ranged.groupBy(*group_cols, "_chunk").agg(*(F.sum(c).alias(c) for c in sum_cols))
+    chunks = chunks.select(*group_cols, "_chunk", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in sum_cols))
+    inside = Window.partitionBy(*group_cols, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.withColumns({f"_{c}_inside": F.sum(c).over(inside) for c in sum_cols}).join(chunks, [*group_cols, "_chunk"])
+    return totals.select(*df.columns, *((F.col(f"_{c}_before") + F.col(f"_{c}_inside")).alias(f"{c}_to") for c in sum_cols))

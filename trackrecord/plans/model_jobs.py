@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trackrecord.config import SETTINGS
 from trackrecord.functions import chi2_upper_tail
 from trackrecord.operators import modelling as M
+from trackrecord.operators import trees
 from trackrecord.operators.profiling import CHECK_SCHEMA, predictor_drift
 from trackrecord.plans.build import Build
 from trackrecord.plans.models import FRAME_COLUMNS, ModelLab
@@ -55,6 +56,14 @@ def tree_fit(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "split_value double, prediction int, is_leaf boolean, n bigint, n_pos bigint")
 
 
+def exact_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Gini tree of each threshold with every possible split considered, a row per node."""
+    lab = ModelLab(spark, base_dir)
+    nodes = trees.grow(lab.rows("train"), SETTINGS.predictors, SETTINGS.tree_depth)
+    return spark.createDataFrame([v.row() for v in nodes], "roi_threshold int, node int, predictor string, cut double, n bigint, "
+                                                           "n_pos bigint, gini double, prediction int")
+
+
 def tree_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each tree node as a rule, with the training titles it covers, positives and Gini."""
     lab = ModelLab(spark, base_dir)
