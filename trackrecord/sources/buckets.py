@@ -20,7 +20,7 @@ BUCKET = "_bucket"
 class BucketedStage:
     """The stage ``name`` in ``store``, dealt by ``bucket_by``. All its writers must name the same number of buckets."""
 
-    def __init__(self, store: StageStore, name: str, bucket_by: Sequence[str], tag: str = "", buckets: int = 64):
+    def __init__(self, store: StageStore, name: str, bucket_by: Sequence[str], tag: str = "", buckets: int = 16):
         self.store, self.name, self.bucket_by, self.tag, self.buckets = store, name, list(bucket_by), tag, buckets
 
     def bucket(self) -> Column:
@@ -54,8 +54,12 @@ class BucketedStage:
         before = before.select(*rows.columns)
         same = [F.col(f"_old.{k}").eqNullSafe(F.col(f"_gone.{k}")) for k in keys]
         matches = before.alias("_old").join(gone.alias("_gone"), same, "left_semi")
-        changed = rows.exceptAll(matches).unionByName(matches.exceptAll(rows))
-        touched = sorted(row[0] for row in changed.select(self.bucket()).distinct().collect())
+        # A bucket changes if its replaced and its new rows differ in number or in the sum of their hashes.
+        content = F.xxhash64(*rows.columns).cast("decimal(38, 0)")
+        signed = rows.select(self.bucket().alias(BUCKET), F.lit(1).alias("n"), content.alias("hash")).unionByName(
+            matches.select(self.bucket().alias(BUCKET), F.lit(-1).alias("n"), (-content).alias("hash")))
+        sums = signed.groupBy(BUCKET).agg(F.sum("n").alias("n"), F.sum("hash").alias("hash"))
+        touched = sorted(row[0] for row in sums.where("n <> 0 or hash <> 0").collect())
         if not touched:
             return []
         kept = before.alias("_old").join(gone.alias("_gone"), same, "left_anti")
