@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from trackrecord.sources.schemas import RAW_SCHEMAS
+from trackrecord.sources.split_csv import read_split_csv
 
 
 def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -25,28 +26,10 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return load_csv(spark, path, schema, multi_line=True)
+        return read_split_csv(spark, path, schema)
     raise ValueError(f"unsupported source format {fmt!r}")
 
 
-def load_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
-    """Header CSV, comma-separated and double-quoted, bound to ``schema`` by position.
-
-    ``lineSep`` is left to Spark, which strips a CRLF line end; set
-    ``multi_line`` only for files whose quoted fields hold line breaks,
-    because it stops Spark from splitting a file across tasks.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
 @dataclass(frozen=True)
 class FilmTables:
     """The raw film tables of one source folder."""
