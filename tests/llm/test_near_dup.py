@@ -8,6 +8,7 @@ import re
 import pytest
 
 from trackrecord.llm import near_dup
+from trackrecord.llm.shared import stage
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -49,6 +50,20 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == {k for k, (root, _, _) in got.items() if k == root}
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_long_chains_take_few_rounds(spark, monkeypatch, shuffled):
+    rounds = []
+    monkeypatch.setattr(near_dup, "stage", lambda df, name: rounds.append(name) or stage(df, name))
+    order = list(range(1001))
+    if shuffled:
+        random.Random(5).shuffle(order)
+    star = [(5000, k) for k in range(4000, 4050)]
+    links = spark.createDataFrame([*zip(order, order[1:]), *star, (7, 7), (9000, 8999), (8999, 9000)], "a long, b long")
+    got = {r.node: r.root for r in near_dup.components(links).collect()}
+    assert got == {**dict.fromkeys(range(1001), 0), **dict.fromkeys([*range(4000, 4050), 5000], 4000), 8999: 8999, 9000: 8999}
+    assert rounds.count("labels") <= 10 and rounds.count("onward") <= 20
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_dup.near_duplicates(docs).count() == 0

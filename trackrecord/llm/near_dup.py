@@ -195,11 +195,26 @@ def _candidates(table: pa.Table, begins: np.ndarray) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
 
 
+def path_ends(steps: DataFrame) -> DataFrame:
+    """``root, lower`` with each path of steps followed to its end; every pass doubles the steps taken."""
+    while True:
+        reached = steps.select(F.col("lower").alias("root")).distinct()
+        onward = stage(steps.join(reached, "root").select(F.col("root").alias("lower"), F.col("lower").alias("end")), "onward")
+        if onward.isEmpty():
+            return steps
+        steps = stage(steps.join(onward, "lower", "left").select("root", F.coalesce("end", "lower").alias("lower")), "steps")
+
+
 def components(links: DataFrame) -> DataFrame:
-    """``node, root``: the smallest node that each linked node (columns ``a``, ``b``) is connected to."""
+    """``node, root``: the smallest node that each linked node (columns ``a``, ``b``) is connected to.
+
+    Each round joins every group to the lowest of its neighbours, and to whatever that one joins in turn,
+    so only groups without a lower neighbour are left, and long chains take few rounds.
+    """
     links = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    both = links.select(F.col("a").alias("node"), "b").unionByName(links.select(F.col("b").alias("node"), F.col("b")))
-    labels = stage(both.groupBy("node").agg(F.min("b").alias("root")), "labels")
+    moved = path_ends(stage(links.groupBy(F.col("a").alias("root")).agg(F.min("b").alias("lower")), "moved"))
+    nodes = links.select(F.col("a").alias("root")).unionByName(links.select(F.col("b").alias("root"))).distinct()
+    labels = stage(nodes.join(moved, "root", "left").select(F.col("root").alias("node"), F.coalesce("lower", "root").alias("root")), "labels")
     while True:
         of = lambda name, root: labels.select(F.col("node").alias(name), F.col("root").alias(root))
         seen = links.join(of("a", "root_a"), "a").join(of("b", "root_b"), "b").where("root_a <> root_b")
@@ -207,7 +222,7 @@ def components(links: DataFrame) -> DataFrame:
         moved = stage(seen.groupBy(high.alias("root")).agg(F.min(low).alias("lower")), "moved")
         if moved.isEmpty():
             return labels
-        labels = stage(labels.join(moved, "root", "left").select("node", F.coalesce("lower", "root").alias("root")), "labels")
+        labels = stage(labels.join(path_ends(moved), "root", "left").select("node", F.coalesce("lower", "root").alias("root")), "labels")
 
 
 def _verify(table: pa.Table, begins: np.ndarray) -> Iterator[pa.RecordBatch]:
