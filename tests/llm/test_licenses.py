@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
-from trackrecord.llm.licenses import NAMES, PHRASES, license_labels
+from trackrecord.llm import licenses
+from trackrecord.llm.licenses import NAMES, PHRASES, license_labels, text_spans
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -59,3 +61,26 @@ def test_a_license_is_not_taken_for_another(spark):
     texts = ["GNU General Public License", "licensed under the license version 2", "the general public license", "a public license", "GNU Lesser Public License"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.labels for r in license_labels(docs).orderBy("doc_id").collect()] == ["gpl", "", "", "", "lgpl"]
+
+
+def test_whole_license_texts_with_changed_words(spark):
+    rng = random.Random(6)
+    texts = {f.stem: WORD.findall(f.read_text().lower()) for f in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    cases = []
+    for label, words in texts.items():
+        changed = list(words)
+        for k in range(10, len(words) - licenses.GRAM, 25):
+            changed[k] = "other"
+        gap = len(words) // 2
+        longer = [*words[:gap], *(f"n{k}" for k in range(12)), *words[gap:]]
+        shuffled = rng.sample(words, len(words))
+        cases += [(label, words, 1.0), (label, changed, 0.95), (label, longer, 1.0), (None, words[: len(words) // 2], 0), (None, shuffled, 0)]
+    docs = spark.createDataFrame([(k, " ".join(["intro"] * k + words + ["end"]), "x") for k, (_, words, _) in enumerate(cases)], "doc_id long, text string, label string")
+    got = {(r.doc_id, r.label): r for r in text_spans(docs).collect()}
+    assert set(got) == {(k, label) for k, (label, *_) in enumerate(cases) if label}
+    for (k, _), r in got.items():
+        assert (r.first_word, r.last_word) == (k, k + len(cases[k][1]) - 1) and r.share >= cases[k][2] - 0.2 * (cases[k][2] < 1)
+    labels = {r.doc_id: r.labels.split(",") for r in license_labels(docs).collect()}
+    assert len(labels) == len(cases) and all(label in labels[k] for k, label in got)
+    twice = spark.createDataFrame([(1, " ".join(texts["isc"] * 2)), (2, None), (3, "")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.label, r.first_word) for r in text_spans(twice).collect()) == [(1, "isc", 0), (1, "isc", len(texts["isc"]))]
