@@ -2,8 +2,8 @@
 
 Raw rows arrive as Parquet files in a landing folder (one folder per raw
 table; a glob such as ``landing/movies/*`` is allowed).  Each job reads the
-folder with ``readStream`` and the declared raw schema, in arrival order,
-and keeps its result below ``state_dir``:
+folder with ``readStream`` and the declared raw schema, and keeps its
+result below ``state_dir``:
 
 * ``<state_dir>/_progress/<query>``  Spark's saved progress (offsets and
   commits); a job started again after a stop resumes from it;
@@ -12,8 +12,10 @@ and keeps its result below ``state_dir``:
 
 No job sets a watermark: late rows are never dropped, they update the old
 years, careers and histories they belong to.  ``run`` processes everything
-that has arrived (``availableNow``) and returns; a long-running deployment
-starts the same writers with a processing-time trigger instead.
+that has arrived (``availableNow``) as one micro-batch and returns; a
+long-running deployment starts the same writers with a processing-time
+trigger instead.  A micro-batch opens every state partition or writes a whole
+stage, so one for each landed file would cost far more than the rows in it.
 
 Exactly-once results come from two patterns:
 
@@ -45,13 +47,9 @@ T_DEFAULT = SETTINGS.default_threshold
 CREDIT_KEY = ["imdb_title_id", "imdb_name_id", "category"]
 
 
-def raw_stream(spark: SparkSession, landing: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw rows of table ``name`` as they land in ``landing``, oldest file first."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+def raw_stream(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """Raw rows of table ``name`` as they land in ``landing``; a micro-batch takes all files that have arrived."""
+    return spark.readStream.schema(RAW_SCHEMAS[name]).parquet(landing)
 
 
 def run(writer: DataStreamWriter, state_dir: str, query: str) -> None:
