@@ -28,3 +28,13 @@ def test_feature_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_p
         got = streams.stream_feature_table(spark, movie_files, credit_files, names, ratings, str(tmp_path / "state"))
     assert_same_rows(got.toPandas(), jobs.feature_table(spark, small_dir).toPandas())
     assert [_batches(tmp_path / "state", f"landed_{n}") for n in ("movies", "title_principals")] == [2, 2]
+
+
+def test_career_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_path):
+    land, files = _land(spark, small_dir, tmp_path, "title_principals")
+    clean, names = streams.static_inputs(spark, small_dir)
+    for k in range(2):
+        land(k)
+        got = streams.stream_career_history(spark, files, str(tmp_path / "state"), clean, names)
+    assert_same_rows(got.toPandas(), jobs.career_history(spark, small_dir).toPandas())
+    assert _batches(tmp_path / "state", "artist_movie_success_rate") == 2

@@ -184,17 +184,14 @@ def stream_career_history(spark: SparkSession, landing: str, state_dir: str, cle
         tag = _batch_tag(batch_id)
         seen_v = store.latest_before("credits_clean", tag)
         seen = store.read_version("credits_clean", seen_v) if seen_v else None
-        fresh = batch.dropDuplicates(CREDIT_KEY)
-        if seen is not None:
-            fresh = fresh.join(seen, CREDIT_KEY, "left_anti")
-        all_credits = fresh if seen is None else seen.unionByName(fresh)
-        all_credits = store.write("credits_clean", all_credits, tag=tag)
-
-        touched = fresh.select("imdb_name_id").distinct()
-        recomputed = careers.career_history(
-            all_credits.join(touched, "imdb_name_id", "left_semi"), clean_base, names, [threshold],
-        ).drop("roi_threshold")
+        lines = batch if seen is None else seen.unionByName(batch)
+        affected = store.write("credits_clean", lines.dropDuplicates(CREDIT_KEY), tag=tag)
+
         career_v = store.latest_before("artist_movie_success_rate", tag)
+        if career_v:
+            touched = batch.select("imdb_name_id").distinct()
+            affected = affected.join(touched, "imdb_name_id", "left_semi")
+        recomputed = careers.career_history(affected, clean_base, names, [threshold]).drop("roi_threshold")
         if career_v:
             kept = store.read_version("artist_movie_success_rate", career_v).join(
                 touched, "imdb_name_id", "left_anti")
