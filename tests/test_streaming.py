@@ -38,3 +38,16 @@ def test_career_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_pa
         got = streams.stream_career_history(spark, files, str(tmp_path / "state"), clean, names)
     assert_same_rows(got.toPandas(), jobs.career_history(spark, small_dir).toPandas())
     assert _batches(tmp_path / "state", "artist_movie_success_rate") == 2
+
+
+def _check_rates(spark, small_dir, tmp_path, stream, job, stage):
+    land, files = _land(spark, small_dir, tmp_path, "movies")
+    for k in range(2):
+        land(k)
+        got = stream(spark, files, str(tmp_path / "state"))
+    assert_same_rows(got.toPandas(), job(spark, small_dir).toPandas())
+    assert _batches(tmp_path / "state", stage) == 2
+
+
+def test_company_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_path):
+    _check_rates(spark, small_dir, tmp_path, streams.stream_company_year_rate, jobs.company_year_rate, "production_co_success_rate")

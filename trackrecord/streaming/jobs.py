@@ -83,7 +83,9 @@ def _versioned(store: StageStore, name: str,
         tag = _batch_tag(batch_id)
         before = store.latest_before(name, tag)
         previous = store.read_version(name, before) if before else None
+        batch.persist()  # a step may use the batch twice, and each use would open the running counts again
         store.write(name, step(batch, previous), tag=tag)
+        batch.unpersist()
     return on_batch
 
 
