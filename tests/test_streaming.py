@@ -51,3 +51,7 @@ def _check_rates(spark, small_dir, tmp_path, stream, job, stage):
 
 def test_company_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_path):
     _check_rates(spark, small_dir, tmp_path, streams.stream_company_year_rate, jobs.company_year_rate, "production_co_success_rate")
+
+
+def test_genre_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_path):
+    _check_rates(spark, small_dir, tmp_path, streams.stream_genre_year_rate, jobs.genre_year_rate, "genre_success_rate")
