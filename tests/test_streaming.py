@@ -55,3 +55,12 @@ def test_company_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_p
 
 def test_genre_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_path):
     _check_rates(spark, small_dir, tmp_path, streams.stream_genre_year_rate, jobs.genre_year_rate, "genre_success_rate")
+
+
+def test_credit_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_path):
+    land, files = _land(spark, small_dir, tmp_path, "title_principals")
+    for k in range(2):
+        land(k)
+        got = streams.stream_normalize_credits(spark, files, str(tmp_path / "state"))
+    assert_same_rows(got.toPandas(), jobs.normalize_credits(spark, small_dir).toPandas())
+    assert _batches(tmp_path / "state", "credits_clean") == 2
