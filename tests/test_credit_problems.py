@@ -18,6 +18,5 @@ def test_only_suspect_lines_are_grouped_as_a_whole(spark):
         ("t1", "2"): (2, ["repeated_line"]), (None, "1"): (1, ["carriage_return", "unknown_title"]),
         ("t9", "1"): (1, ["unknown_title", "unknown_person", "unknown_role"]), ("t1", "3"): (1, ["unknown_person"]),
     }
-    plan = bad._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    whole = next(k for k, line in enumerate(plan) if "Aggregate" in line and "characters" in line)
-    assert any("Filter" in line and "_repeated" in line for line in plan[whole:])
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnotnull(_repeated" in plan[plan.index("Aggregate [imdb_title_id"):]  # below the grouping of whole lines
