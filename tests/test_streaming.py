@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.frames import assert_same_rows
+from trackrecord.operators import cleaning
 from trackrecord.plans import jobs
 from trackrecord.sources.raw import read_raw
 from trackrecord.streaming import jobs as streams
@@ -64,3 +67,13 @@ def test_credit_stream_takes_each_delivery_as_one_batch(spark, small_dir, tmp_pa
         got = streams.stream_normalize_credits(spark, files, str(tmp_path / "state"))
     assert_same_rows(got.toPandas(), jobs.normalize_credits(spark, small_dir).toPandas())
     assert _batches(tmp_path / "state", "credits_clean") == 2
+
+
+def test_rates_of_titles_without_a_genre_add_up_over_deliveries(spark, small_dir, tmp_path):
+    movies = read_raw(spark, small_dir, "movies").withColumn("genre", F.lit(None).cast("string"))
+    for k, half in enumerate(movies.randomSplit([0.5, 0.5], seed=1)):
+        half.write.parquet(f"{tmp_path}/movies/{k}")
+        got = streams.stream_genre_year_rate(spark, f"{tmp_path}/movies/*", str(tmp_path / "state"))
+    want = cleaning.clean_titles(movies).groupBy("year").count()
+    assert sorted(got.select("year", "num_movies").collect()) == sorted(want.collect())
+    assert not Path(tmp_path, "state", "_progress", "genre_success_rate", "state").exists()  # the stage holds the counts

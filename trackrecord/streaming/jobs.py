@@ -83,9 +83,7 @@ def _versioned(store: StageStore, name: str,
         tag = _batch_tag(batch_id)
         before = store.latest_before(name, tag)
         previous = store.read_version(name, before) if before else None
-        batch.persist()  # a step may use the batch twice, and each use would open the running counts again
         store.write(name, step(batch, previous), tag=tag)
-        batch.unpersist()
     return on_batch
 
 
@@ -130,23 +128,20 @@ def _stream_group_year_rate(spark: SparkSession, landing: str, state_dir: str, t
                             group: tuple[str, str], stage: str) -> DataFrame:
     """Keeps per-(year, group) success counts current as titles land.
 
-    Spark keeps the running counts per group in its state store and emits
-    the groups a batch changed (update mode); those rows replace their
-    group in the stage.  No group is ever closed, so a title of an old
-    year still updates that year.
+    The stage itself holds the running counts: each batch is counted alone
+    and added to the version before it, so no state has to stay in memory
+    or be opened for every shuffle partition.  No group is ever closed, so
+    a title of an old year still updates that year.
     """
     store = StageStore(spark, state_dir)
     labelled = cleaning.clean_titles(raw_stream(spark, landing, "movies"), threshold)
-    rates = groups.group_year_rate(labelled.withColumn("roi_threshold", F.lit(int(threshold))), *group)
-    key = ["roi_threshold", "year", group[0]]
+    titles = labelled.select(F.lit(int(threshold)).alias("roi_threshold"), "year", group[0], "success_flag")
 
-    def merge(changed: DataFrame, previous: DataFrame | None) -> DataFrame:
-        if previous is None:
-            return changed
-        return previous.join(changed.select(*key), key, "left_anti").unionByName(changed)
+    def add(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+        rates = groups.group_year_rate(batch, *group)
+        return rates if previous is None else groups.add_year_rates(previous.unionByName(rates), *group)
 
-    run(rates.writeStream.outputMode("update").foreachBatch(_versioned(store, stage, merge)),
-        state_dir, stage)
+    run(titles.writeStream.foreachBatch(_versioned(store, stage, add)), state_dir, stage)
     return store.read(stage).drop("roi_threshold")
 
 
