@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 from trackrecord.config import SETTINGS
+from trackrecord.operators.modelling import model_frame
 from trackrecord.plans.build import Build
+from trackrecord.plans.models import ModelLab
 
 
 def test_features_leave_credits_and_their_weights_unwritten(spark, small_dir):
     build = Build(spark, small_dir, SETTINGS.thresholds)
     assert build.features().count() == build.store.rows_written["features"] > 0
     assert not {"credits_clean", "artist_movie_success_weight"} & build.store.rows_written.keys()
+
+
+def test_model_frame_stores_no_texts_and_each_title_and_credit_once(spark, small_dir):
+    build = Build(spark, small_dir, SETTINGS.thresholds)
+    frame = ModelLab(spark, small_dir, build=build).frame()
+    written = build.store.rows_written
+    assert not {"features", "movies_clean", "artist_movie_success_rate"} & written.keys()
+    assert written["clean_titles"] == build.labelled_titles().count() / len(SETTINGS.thresholds)
+    assert written["career_totals"] == build.career_rows().count() / len(SETTINGS.thresholds)
+    assert frame.count() == model_frame(build.features()).count() > 0

@@ -267,7 +267,7 @@ def holdout_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Success and pooled return of hold-out titles in ten bands of predicted probability."""
     lab = ModelLab(spark, base_dir)
-    money = lab.build.movies_clean().select("roi_threshold", "imdb_title_id", "worldwide_gross_income", "budget")
+    money = lab.build.labelled_titles().select("roi_threshold", "imdb_title_id", "worldwide_gross_income", "budget")
     scored = lab.scored_logistic("holdout", "full", "development").join(money, ["roi_threshold", "imdb_title_id"])
     return M.score_bands(scored, lab.thresholds)
 
@@ -279,7 +279,7 @@ def rolling_backtest(spark: SparkSession, base_dir: str, threshold: int = SETTIN
     have no row.
     """
     build = Build(spark, base_dir, [threshold], year_grain=True)
-    frame = build.store.write("backtest_frame", M.model_frame(build.features()), tag=build.tag)
+    frame = build.store.write("backtest_frame", M.model_frame(build.feature_rows()), tag=build.tag)
     return M.rolling_backtest(frame, SETTINGS.predictors)
 
 
@@ -287,7 +287,7 @@ def feature_checks(spark: SparkSession, base_dir: str, fail: bool = True) -> Dat
     """Validation over the staged sweep; raises ``FeatureCheckError`` when a check fails."""
     lab = ModelLab(spark, base_dir)
     b = lab.build
-    feats, clean = b.features(), b.movies_clean()
+    feats, clean = b.feature_labels(), b.labelled_titles()
     keys = ["roi_threshold", "imdb_title_id"]
     dup = feats.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
     joined = feats.join(clean.select(*keys, F.col("success_flag").alias("_clean_flag")), keys, "left") \

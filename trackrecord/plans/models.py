@@ -44,7 +44,7 @@ class ModelLab:
     def frame(self) -> DataFrame:
         """Complete cases of the sweep with ``split`` and ``part`` (NULL on hold-out rows)."""
         if self._frame is None:
-            mf = M.temporal_split(M.model_frame(self.build.features(), self.s.predictors), self.s.holdout_after_year)
+            mf = M.temporal_split(M.model_frame(self.build.feature_rows(), self.s.predictors), self.s.holdout_after_year)
             part = F.when(F.col("split") == "development", F.when(
                 M.test_member("imdb_title_id", self.s.split_seed, self.s.test_md5_below), F.lit("test"))
                 .otherwise(F.lit("train")))

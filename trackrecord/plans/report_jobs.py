@@ -152,9 +152,9 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles per label at each threshold: clean, with weights, and complete cases."""
     b = Build(spark, base_dir, SETTINGS.thresholds)
-    features = b.features()
+    features = b.feature_labels()
     return profiling.class_balance(spark, {
-        "clean": b.movies_clean(), "features": features, "complete": _model_frame(features),
+        "clean": b.labelled_titles(), "features": features, "complete": _model_frame(features),
     }, b.thresholds)
 
 
@@ -165,7 +165,7 @@ def null_profile(spark: SparkSession, base_dir: str, threshold: int = T_DEFAULT)
 
 def pairwise_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scatter-matrix data: per-label binned counts for every pair of predictors."""
-    features = Build(spark, base_dir, SETTINGS.thresholds).features()
+    features = Build(spark, base_dir, SETTINGS.thresholds).feature_labels()
     return profiling.pairwise_density(_model_frame(features), SETTINGS.predictors)
 
 

@@ -48,7 +48,7 @@ def film_credits(build: Build, films: DataFrame, credits: DataFrame | None = Non
     """
     thresholds = F.explode(F.array(*(F.lit(t) for t in build.thresholds))).alias("roi_threshold")
     credits = build.credits_clean() if credits is None else credits
-    career = build.artist_movie_success_rate().groupBy("roi_threshold", PERSON).agg(F.avg("success_rate").alias("_rate"))
+    career = build.career_rows().groupBy("roi_threshold", PERSON).agg(F.avg("success_rate").alias("_rate"))
     role = build.role_year_success().groupBy("roi_threshold", ROLE).agg(F.avg("avg_success").alias("_mean"), F.avg("std_success").alias("_sd"))
     people = build.tables.names.select(PERSON).distinct()
     return (
@@ -82,7 +82,7 @@ def unreleased_features(spark: SparkSession, base_dir: str, threshold: int = SET
 
 def fitted_models(build: Build) -> dict[int, M.LinearModel]:
     """The model of each threshold, fitted on the known titles; thresholds that all or no titles reach have none."""
-    frame = build.store.write("model_frame", M.model_frame(build.features(), SETTINGS.predictors), partition_by=["roi_threshold"])
+    frame = build.store.write("model_frame", M.model_frame(build.feature_rows(), SETTINGS.predictors), partition_by=["roi_threshold"])
     sets = {str(t): F.col("roi_threshold") == t for t in build.thresholds}
     fits = M.fit_logistics(frame, sets, [M.Problem(name, SETTINGS.predictors) for name in sets])
     return {t: fit for t, fit in zip(build.thresholds, fits) if fit is not None and math.isfinite(fit.intercept)}
@@ -141,7 +141,7 @@ def people_of_names(build: Build, proposed: DataFrame) -> DataFrame:
     with most credits on known titles is meant, then the one with the smallest id. A name that nobody has gives no
     credit, and a person counts once per role.
     """
-    history = build.artist_movie_success_rate().filter(F.col("roi_threshold") == build.thresholds[0])
+    history = build.career_rows().filter(F.col("roi_threshold") == build.thresholds[0])
     credits = history.groupBy(PERSON).agg(F.count(F.lit(1)).alias("_credits"))
     wanted = write_once(proposed.select(TITLE, ROLE, comparable("name").alias("_name")), "proposed-people")
     people = build.tables.names.select(PERSON, comparable("name").alias("_name")).join(wanted.select("_name").distinct(), "_name", "left_semi")
