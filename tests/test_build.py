@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from trackrecord.config import SETTINGS
 from trackrecord.operators.modelling import model_frame
+from trackrecord.plans import jobs
 from trackrecord.plans.build import Build
 from trackrecord.plans.models import ModelLab
+from trackrecord.runtime import stage_root
+from trackrecord.sources.raw import FilmTables
+from trackrecord.sources.stages import StageStore
 
 
 def test_features_leave_credits_and_their_weights_unwritten(spark, small_dir):
@@ -22,3 +26,9 @@ def test_model_frame_stores_no_texts_and_each_title_and_credit_once(spark, small
     assert written["clean_titles"] == build.labelled_titles().count() / len(SETTINGS.thresholds)
     assert written["career_totals"] == build.career_rows().count() / len(SETTINGS.thresholds)
     assert frame.count() == model_frame(build.features()).count() > 0
+
+
+def test_export_writes_the_features_as_csv_alone(spark, small_dir, tmp_path):
+    _, counts = jobs.export_features_to(spark, str(tmp_path), FilmTables.load(spark, small_dir))
+    assert {r.roi_threshold for r in counts.collect() if r.n_rows > 0} == set(SETTINGS.thresholds)
+    assert not StageStore(spark, stage_root(spark, str(tmp_path))).exists("features")
