@@ -10,6 +10,7 @@ from tests.frames import assert_same_rows
 from trackrecord.operators import cleaning
 from trackrecord.plans import jobs
 from trackrecord.sources.raw import read_raw
+from trackrecord.sources.schemas import RAW_SCHEMAS
 from trackrecord.streaming import jobs as streams
 
 
@@ -77,3 +78,17 @@ def test_rates_of_titles_without_a_genre_add_up_over_deliveries(spark, small_dir
     want = cleaning.clean_titles(movies).groupBy("year").count()
     assert sorted(got.select("year", "num_movies").collect()) == sorted(want.collect())
     assert not Path(tmp_path, "state", "_progress", "genre_success_rate", "state").exists()  # the stage holds the counts
+
+
+def test_credits_delivered_again_after_a_restart_are_known_from_the_stage(spark, tmp_path):
+    def land(k, *lines):
+        rows = [(title, "1", person, role, None, None) for title, person, role in lines]
+        spark.createDataFrame(rows, RAW_SCHEMAS["title_principals"]).coalesce(1).write.parquet(f"{tmp_path}/credits/{k}")
+        got = streams.stream_normalize_credits(spark, f"{tmp_path}/credits/*", str(tmp_path / "state"))
+        return sorted(map(tuple, got.collect()), key=str)
+
+    first = [("t1", "p1", "actor"), ("t1", None, "writer")]
+    assert land(0, ("t1", "p1", "actress\r"), ("t1", "p1", "actor"), ("t1", None, "writer")) == sorted(first, key=str)
+    assert land(1, ("t1", None, "writer"), ("t1", "p1", "actress")) == sorted(first, key=str)
+    assert land(2, ("t1", "p1", "actor"), ("t2", "p1", "actor")) == sorted([*first, ("t2", "p1", "actor")], key=str)
+    assert not Path(tmp_path, "state", "_progress", "credits_clean", "state").exists()  # nothing is kept in memory between batches

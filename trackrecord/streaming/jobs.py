@@ -19,12 +19,13 @@ stage, so one for each landed file would cost far more than the rows in it.
 
 Exactly-once results come from two patterns:
 
-* row-wise jobs (cleaning, credit normalisation) use Spark's file sink,
-  whose commit log lists only the files of committed batches;
-* jobs whose rows change after output (group rates, careers, features) run
-  in ``foreachBatch`` and write a new version of their stage tagged with the
-  micro-batch id.  Each batch starts from the newest version tagged before
-  it, so a batch replayed after a stop recomputes the same version.
+* row-wise jobs (cleaning) use Spark's file sink, whose commit log lists only
+  the files of committed batches;
+* jobs that look back at earlier rows (credit normalisation, group rates,
+  careers, features) run in ``foreachBatch`` and write a new version of their
+  stage, or a part of it, tagged with the micro-batch id.  Each batch starts
+  from what was tagged before it, so a batch replayed after a stop recomputes
+  the same version.
 """
 
 from __future__ import annotations
@@ -112,15 +113,28 @@ def stream_clean_titles(spark: SparkSession, landing: str, state_dir: str,
 def stream_normalize_credits(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
     """Normalises credit lines as they land, keeping the first of repeated credits.
 
-    The seen credits are Spark's de-duplication state, partitioned by the
-    credit key over the shuffle partitions; no watermark, so a copy landing
-    long after its original is still recognised.
+    Each micro-batch adds a part to the stage: its credits that no earlier
+    part has.  So the stage itself tells which credits were seen, however
+    long ago, and no state has to stay in memory or be opened for every
+    shuffle partition.  A replayed batch replaces its own part.
     """
-    out = f"{state_dir.rstrip('/')}/credits_clean"
-    credits = cleaning.normalize_credits(raw_stream(spark, landing, "title_principals"))
-    run(credits.writeStream.format("parquet").option("path", out).outputMode("append"),
-        state_dir, "credits_clean")
-    return spark.read.parquet(out)
+    store = StageStore(spark, state_dir)
+    lines = raw_stream(spark, landing, "title_principals")
+    norm = lines.select("imdb_title_id", "imdb_name_id", normalise_role("category").alias("category"))
+
+    def seen(before: str | None = None) -> DataFrame:
+        parts = store.newest_parts("credits_clean", "").items()
+        paths = [store.path(f"credits_clean/{part}", version) for part, (version, _) in parts if before is None or part < before]
+        return spark.read.schema(norm.schema).parquet(*paths) if paths else spark.createDataFrame([], norm.schema)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        tag = _batch_tag(batch_id)
+        known = seen(before=tag).withColumn("_seen", F.lit(True)).unionByName(batch.withColumn("_seen", F.lit(False)))
+        new = known.groupBy(*CREDIT_KEY).agg(F.max("_seen").alias("_seen")).filter(~F.col("_seen")).drop("_seen")
+        store.write(f"credits_clean/{tag}", new)
+
+    run(norm.writeStream.foreachBatch(on_batch), state_dir, "credits_clean")
+    return seen()
 
 
 # ------------------------------------------------------------- group rates
