@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from trackrecord.config import SETTINGS
+from trackrecord.operators import cleaning
 from trackrecord.operators.modelling import model_frame
 from trackrecord.plans import jobs
 from trackrecord.plans.build import Build
@@ -32,3 +35,14 @@ def test_export_writes_the_features_as_csv_alone(spark, small_dir, tmp_path):
     _, counts = jobs.export_features_to(spark, str(tmp_path), FilmTables.load(spark, small_dir))
     assert {r.roi_threshold for r in counts.collect() if r.n_rows > 0} == set(SETTINGS.thresholds)
     assert not StageStore(spark, stage_root(spark, str(tmp_path))).exists("features")
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_only_credits_on_clean_titles_reach_the_careers(spark, small_dir, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr("trackrecord.plans.build.BROADCAST_MAX_ROWS", 0)
+    build = Build(spark, small_dir)
+    clean = {r[0] for r in build.clean_base().select("imdb_title_id").collect()}
+    want = {tuple(r) for r in cleaning.normalize_credits(build.tables.title_principals).collect() if r.imdb_title_id in clean}
+    got = [tuple(r) for r in build._credits_by_title().collect()]
+    assert len(got) == len(want) and set(got) == want
