@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,10 @@ def test_files_without_rows(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "header.csv").write_text("id,b,c\n")
     assert read_split_csv(spark, str(tmp_path), SCHEMA).count() == 0
+
+
+def test_lines_are_not_shuffled_to_count_the_quotes_before_them(spark, small_splits, tmp_path):
+    write(tmp_path / "t.csv", [[str(k), "a\nb" if k % 9 == 0 else "a", "c"] for k in range(100)], "\n")
+    plan = records(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "file#" in plan
+    assert not re.search(r"Window .*, \[file#\d+, split#\d+L?\]", plan)  # such a window brings the lines of a split together
