@@ -50,3 +50,13 @@ def test_weights_equal_a_plain_computation(spark, mid_dir):
         want = weight.get(film.imdb_title_id)
         assert row.actor_weight == (None if want is None else pytest.approx(want))
         assert row.genre_weight == pytest.approx(genres.get(film.genre, 0.0))
+
+
+def test_only_credits_of_the_films_are_normalised(spark, small_dir):
+    build, films = unreleased.known_titles(spark, small_dir, unreleased.CUT_OFF, [100])
+    ids = {r.imdb_title_id for r in films.collect()}
+    got = [tuple(r) for r in unreleased.film_credits(build, films).select("imdb_title_id", "imdb_name_id", "category").collect()]
+    assert "credits_clean" not in build.store.rows_written
+    people = {r.imdb_name_id for r in build.tables.names.collect()}
+    want = {tuple(r) for r in build.credits_clean().collect() if r.imdb_title_id in ids and r.imdb_name_id in people}
+    assert want and len(got) == len(want) and set(got) == want

@@ -40,6 +40,12 @@ def known_titles(spark: SparkSession, base_dir: str, cut_off: str, thresholds: S
     return build, films
 
 
+def raw_credits(build: Build, films: DataFrame) -> DataFrame:
+    """The normalised credits of ``films`` in the raw tables, without a pass of all other credits through a shuffle."""
+    titles = write_once(films.select(TITLE), "film-ids")
+    return build.credits_of(titles, titles.count())
+
+
 def film_credits(build: Build, films: DataFrame, credits: DataFrame | None = None) -> DataFrame:
     """``success_weight`` of each credit of ``films`` per threshold, from the histories in ``build``.
 
@@ -47,7 +53,7 @@ def film_credits(build: Build, films: DataFrame, credits: DataFrame | None = Non
     over all years. ``credits`` (title, person and role) defaults to those of the raw tables.
     """
     thresholds = F.explode(F.array(*(F.lit(t) for t in build.thresholds))).alias("roi_threshold")
-    credits = build.credits_clean() if credits is None else credits
+    credits = raw_credits(build, films) if credits is None else credits
     career = build.career_rows().groupBy("roi_threshold", PERSON).agg(F.avg("success_rate").alias("_rate"))
     role = build.role_year_success().groupBy("roi_threshold", ROLE).agg(F.avg("avg_success").alias("_mean"), F.avg("std_success").alias("_sd"))
     people = build.tables.names.select(PERSON).distinct()
@@ -118,14 +124,15 @@ def score_breakdown(spark: SparkSession, base_dir: str, cut_off: str = CUT_OFF)
     models = fitted_models(build)
     terms = [(t, name.removesuffix("_weight"), float(c)) for t, model in models.items() for name, c in model.terms()]
     terms = F.broadcast(spark.createDataFrame(terms, "roi_threshold int, part string, _coef double"))  # seven per threshold
-    weighted = write_once(film_weights(build, films).na.drop(subset=list(SETTINGS.predictors)), "film-weights")
+    known = write_once(raw_credits(build, films), "raw-credits")
+    weighted = write_once(film_weights(build, films, known).na.drop(subset=list(SETTINGS.predictors)), "film-weights")
     whole = F.explode(F.array(
         F.struct(F.lit("genre").alias("part"), F.col("genre_weight").alias("weight")),
         F.struct(F.lit("production_co").alias("part"), F.col("production_co_weight").alias("weight")),
         F.struct(F.lit("intercept").alias("part"), F.lit(1.0).alias("weight")))).alias("_p")
     rest = weighted.select("roi_threshold", TITLE, whole).select(
         "roi_threshold", TITLE, "_p.part", F.lit("").alias(PERSON), F.lit("").alias("name"), "_p.weight", F.lit(1).alias("_n"))
-    credits = write_once(film_credits(build, films), "film-credits")
+    credits = write_once(film_credits(build, films, known), "film-credits")
     count = credits.groupBy("roi_threshold", TITLE, ROLE).agg(F.count(F.lit(1)).alias("_n"))
     names = build.tables.names.select(PERSON, "name").dropDuplicates([PERSON])
     people = credits.join(weighted.select("roi_threshold", TITLE), ["roi_threshold", TITLE]).join(count, ["roi_threshold", TITLE, ROLE]).join(names, PERSON)
