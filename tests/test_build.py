@@ -46,3 +46,11 @@ def test_only_credits_on_clean_titles_reach_the_careers(spark, small_dir, monkey
     want = {tuple(r) for r in cleaning.normalize_credits(build.tables.title_principals).collect() if r.imdb_title_id in clean}
     got = [tuple(r) for r in build._credits_by_title().collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_features_store_careers_without_names_and_dates(spark, small_dir):
+    build = Build(spark, small_dir)
+    build.feature_rows()
+    assert "artist_movie_success_rate" not in build.store.rows_written
+    assert not {"name", "date_published", "budget"} & set(build.store.read("career_totals").columns)
+    assert {"name", "date_published"} <= set(build.artist_movie_success_weight().columns)
